@@ -52,13 +52,13 @@ SELECT PassengerId, Survived, Pclass,
        CASE lower(regexp_replace(Sex, '^\s+|\s+$', '', 'g'))
             WHEN 'male' THEN 'male' WHEN 'm' THEN 'male'
             WHEN 'female' THEN 'female' WHEN 'f' THEN 'female' END AS Sex,
-       CASE WHEN isnan(Age) OR Age < 0 OR Age > 120 THEN NULL ELSE Age END AS Age,
+       CASE WHEN (NOT isfinite(Age) AND NOT isinf(Age)) OR Age < 0 OR Age > 120 THEN NULL ELSE Age END AS Age,
        SibSp, Parch, Ticket,
-       CASE WHEN isnan(Fare) OR Fare < 0 THEN NULL ELSE Fare END AS Fare,
+       CASE WHEN (NOT isfinite(Fare) AND NOT isinf(Fare)) OR Fare < 0 THEN NULL ELSE Fare END AS Fare,
        Cabin,
        CASE WHEN upper(regexp_replace(Embarked, '^\s+|\s+$', '', 'g')) IN ('S', 'C', 'Q')
             THEN upper(regexp_replace(Embarked, '^\s+|\s+$', '', 'g')) END AS Embarked,
-       coalesce(NOT isnan(Age) AND (Age < 0 OR Age > 120), false) AS age_invalid
+       coalesce(NOT (NOT isfinite(Age) AND NOT isinf(Age)) AND (Age < 0 OR Age > 120), false) AS age_invalid
 FROM manifest
 QUALIFY row_number() OVER (PARTITION BY PassengerId ORDER BY PassengerId) = 1
 """
@@ -89,8 +89,8 @@ TABLE_OVERVIEW_SQL = """
 WITH c AS (
   SELECT count(*) AS n,
          count(PassengerId) AS c1, count(Survived) AS c2, count(Pclass) AS c3, count(Name) AS c4,
-         count(Sex) AS c5, count(CASE WHEN NOT isnan(Age) THEN 1 END) AS c6, count(SibSp) AS c7,
-         count(Parch) AS c8, count(Ticket) AS c9, count(CASE WHEN NOT isnan(Fare) THEN 1 END) AS c10,
+         count(Sex) AS c5, count(CASE WHEN NOT (NOT isfinite(Age) AND NOT isinf(Age)) THEN 1 END) AS c6, count(SibSp) AS c7,
+         count(Parch) AS c8, count(Ticket) AS c9, count(CASE WHEN NOT (NOT isfinite(Fare) AND NOT isinf(Fare)) THEN 1 END) AS c10,
          count(Cabin) AS c11, count(Embarked) AS c12
   FROM manifest)
 SELECT * FROM (
@@ -126,9 +126,9 @@ WITH m AS (
   SELECT count(*) AS n,
          count(*) - count(PassengerId) AS PassengerId, count(*) - count(Survived) AS Survived,
          count(*) - count(Pclass) AS Pclass, count(*) - count(Name) AS Name, count(*) - count(Sex) AS Sex,
-         count(*) FILTER (WHERE Age IS NULL OR isnan(Age)) AS Age, count(*) - count(SibSp) AS SibSp,
+         count(*) FILTER (WHERE Age IS NULL OR (NOT isfinite(Age) AND NOT isinf(Age))) AS Age, count(*) - count(SibSp) AS SibSp,
          count(*) - count(Parch) AS Parch, count(*) - count(Ticket) AS Ticket,
-         count(*) FILTER (WHERE Fare IS NULL OR isnan(Fare)) AS Fare, count(*) - count(Cabin) AS Cabin,
+         count(*) FILTER (WHERE Fare IS NULL OR (NOT isfinite(Fare) AND NOT isinf(Fare))) AS Fare, count(*) - count(Cabin) AS Cabin,
          count(*) - count(Embarked) AS Embarked
   FROM manifest),
 l AS (UNPIVOT m ON PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked
@@ -202,7 +202,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def _describe_sql(cols: list[str], source: str, by: str | None = None) -> str:
     parts = []
     for c in cols:
-        v = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+        v = f"CASE WHEN (NOT isfinite(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) THEN NULL ELSE CAST({c} AS DOUBLE) END"
         key = f"{by}, " if by else ""
         group = f" GROUP BY {by}" if by else ""
         parts.append(
