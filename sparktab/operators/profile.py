@@ -187,23 +187,36 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, k: int =
             .select("position", *[quoted(c) for c in cols]))
 
 
+def _sketch_input(c: F.Column, dtype: DataType) -> F.Column:
+    """A value the HyperLogLog sketch accepts: strings as they are, other types hashed."""
+    if isinstance(dtype, StringType):
+        return c
+    return F.when(c.isNotNull(), F.xxhash64(c))
+
+
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None,
-                       approx_rsd: float | None = None) -> DataFrame:
-    """Distinct non-NULL, non-NaN values per column; approximate with HyperLogLog++ on request."""
+                       approx_lg_k: int | None = None) -> DataFrame:
+    """Distinct non-NULL, non-NaN values per column.
+
+    Exact by default; with ``approx_lg_k`` each column is counted by a mergeable
+    HyperLogLog sketch with 2^lg_k buckets (relative error about 1.04 / 2^(lg_k/2)),
+    which needs one pass and constant memory per column however many values there are.
+    """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     aggs = []
     for i, f in enumerate(fields):
         c = quoted(f.name)
         if is_floating(f.dataType):
             c = nan_to_null(c)
-        if approx_rsd is None:
+        if approx_lg_k is None:
             aggs.append(F.count_distinct(c).alias(f"_d{i}"))
         else:
-            aggs.append(F.approx_count_distinct(c, rsd=approx_rsd).alias(f"_d{i}"))
+            sketch = F.hll_sketch_agg(_sketch_input(c, f.dataType), approx_lg_k)
+            aggs.append(F.hll_sketch_estimate(sketch).alias(f"_d{i}"))
     wide = df.agg(*aggs)
-    value_name = "n_distinct" if approx_rsd is None else "n_distinct_est"
-    cast = "bigint" if approx_rsd is None else "double"
-    rows = [[("column_name", F.lit(f.name)), (value_name, F.col(f"_d{i}").cast(cast))]
+    value_name = "n_distinct" if approx_lg_k is None else "n_distinct_est"
+    cast = "bigint" if approx_lg_k is None else "double"
+    rows = [[("column_name", F.lit(f.name)), (value_name, F.coalesce(F.col(f"_d{i}"), F.lit(0)).cast(cast))]
             for i, f in enumerate(fields)]
     return _long_form(wide, rows)
 

@@ -31,6 +31,12 @@ def duck(data_dir: str, sql: str) -> Result:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, bool):
