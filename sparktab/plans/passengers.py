@@ -76,7 +76,6 @@ def manifest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean_manifest(spark, data_dir), f"{out}/manifest_clean")
 
 
-MANIFEST_CLEAN_SQL_CHECK = _with_clean("SELECT * FROM clean")
 
 
 # ---------------------------------------------------------------- profiling

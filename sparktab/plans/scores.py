@@ -67,7 +67,7 @@ def _tuned_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Shared SQL: de-duplicated scores with actual values.
-SURVIVAL_ROWS_SQL = """
+SURVIVAL_ROWS_CTE = """
 survival_rows AS (
   SELECT s.run_id, s.passenger_id, s.split, s.prediction, m.Survived AS actual,
          CASE WHEN isfinite(s.prediction) THEN CAST(s.prediction AS BIGINT) END AS predicted
@@ -78,7 +78,7 @@ survival_rows AS (
   WHERE m.Survived IS NOT NULL AND NOT (NOT isfinite(s.prediction) AND NOT isinf(s.prediction)))
 """
 
-RENT_ROWS_SQL = """
+RENT_ROWS_CTE = """
 latest AS (
   SELECT listing_id, rentEstimate_currentPrice AS rent FROM property_listings
   QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY saleEstimate_ingestedAt DESC) = 1),
@@ -103,7 +103,7 @@ tuned AS (SELECT min(run_id) AS run_id FROM model_runs
           WHERE status = 'finished' AND target = 'rentEstimate_currentPrice' AND model = 'forest_tuned')
 """
 
-CLASS_METRICS_SQL = """
+CLASS_METRICS_CTE = """
 cls AS (
   SELECT run_id, split, count(*) AS n,
          count(*) FILTER (WHERE actual = 1 AND predicted = 1) AS tp,
@@ -128,7 +128,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.confusion_matrix(survival_rows(spark, data_dir), ["run_id", "split"])
 
 
-CONFUSION_MATRIX_SQL = _sql(SURVIVAL_ROWS_SQL, CLASS_METRICS_SQL, body="""
+CONFUSION_MATRIX_SQL = _sql(SURVIVAL_ROWS_CTE, CLASS_METRICS_CTE, body="""
 SELECT run_id, split, CAST(a AS BIGINT) AS actual, CAST(p AS BIGINT) AS predicted,
        CASE WHEN a = 0 AND p = 0 THEN tn WHEN a = 0 THEN fp WHEN p = 0 THEN fn ELSE tp END AS n
 FROM cls, (SELECT unnest([0, 0, 1, 1]) AS a, unnest([0, 1, 0, 1]) AS p)
@@ -140,14 +140,14 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("run_id", "split", "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")
 
 
-CLASSIFICATION_METRICS_SQL = _sql(SURVIVAL_ROWS_SQL, CLASS_METRICS_SQL, body="SELECT * FROM clsm")
+CLASSIFICATION_METRICS_SQL = _sql(SURVIVAL_ROWS_CTE, CLASS_METRICS_CTE, body="SELECT * FROM clsm")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.regression_metrics(_complete(rent_rows(spark, data_dir)), ["run_id", "split"])
 
 
-REGRESSION_METRICS_SQL = _sql(RENT_ROWS_SQL, body="SELECT * FROM reg")
+REGRESSION_METRICS_SQL = _sql(RENT_ROWS_CTE, body="SELECT * FROM reg")
 
 
 def metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("r2").alias("R2"), F.col("mae").alias("MAE"))
 
 
-METRICS_BY_SPLIT_SQL = _sql(RENT_ROWS_SQL, body="""
+METRICS_BY_SPLIT_SQL = _sql(RENT_ROWS_CTE, body="""
 SELECT split AS Dataset, n, rmse AS RMSE, r2 AS R2, mae AS MAE FROM reg
 WHERE run_id = (SELECT run_id FROM tuned) AND split IN ('train', 'validation', 'test')
 """)
@@ -178,7 +178,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(is_reg, F.col("rmse")).alias("rmse"), F.when(is_reg, F.col("r2")).alias("r2")))
 
 
-MODEL_COMPARISON_SQL = _sql(SURVIVAL_ROWS_SQL, CLASS_METRICS_SQL, RENT_ROWS_SQL, body="""
+MODEL_COMPARISON_SQL = _sql(SURVIVAL_ROWS_CTE, CLASS_METRICS_CTE, RENT_ROWS_CTE, body="""
 SELECT r.run_id, r.model, r.target,
        CASE WHEN r.target = 'Survived' THEN 'test' WHEN r.target = 'rentEstimate_currentPrice' THEN 'validation' END AS eval_split,
        CASE WHEN r.target = 'Survived' THEN c.accuracy END AS accuracy,
@@ -201,7 +201,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.pick_best(cands.join(val, "run_id"), "r2", "run_id").select("run_id", "model", "r2")
 
 
-BEST_MODEL_SQL = _sql(RENT_ROWS_SQL, body="""
+BEST_MODEL_SQL = _sql(RENT_ROWS_CTE, body="""
 SELECT r.run_id, r.model, g.r2 FROM model_runs r JOIN reg g ON g.run_id = r.run_id AND g.split = 'validation'
 WHERE r.status = 'finished' AND r.target = 'rentEstimate_currentPrice' AND NOT ends_with(r.model, '_tuned')
   AND g.r2 IS NOT NULL
@@ -220,7 +220,7 @@ def baseline_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("run_id", "model", "accuracy", "f1", "accuracy_delta", "f1_delta")
 
 
-BASELINE_DELTA_SQL = _sql(SURVIVAL_ROWS_SQL, CLASS_METRICS_SQL, body="""
+BASELINE_DELTA_SQL = _sql(SURVIVAL_ROWS_CTE, CLASS_METRICS_CTE, body="""
 , m AS (SELECT r.run_id, r.model, c.accuracy, c.f1 FROM model_runs r JOIN clsm c ON c.run_id = r.run_id AND c.split = 'test'
         WHERE r.status = 'finished' AND r.target = 'Survived'),
 b AS (SELECT * FROM m WHERE model = 'logistic_baseline' ORDER BY run_id LIMIT 1)
@@ -241,7 +241,7 @@ def overfit_check(spark: SparkSession, data_dir: str, max_gap: float = 0.05) ->
                     .alias("verdict")))
 
 
-OVERFIT_CHECK_SQL = _sql(RENT_ROWS_SQL, body="""
+OVERFIT_CHECK_SQL = _sql(RENT_ROWS_CTE, body="""
 , t AS (SELECT (SELECT run_id FROM tuned) AS run_id,
                (SELECT r2 FROM reg WHERE run_id = (SELECT run_id FROM tuned) AND split = 'train') AS train_r2,
                (SELECT r2 FROM reg WHERE run_id = (SELECT run_id FROM tuned) AND split = 'test') AS test_r2)
@@ -256,7 +256,7 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.residuals(rent_rows(spark, data_dir), ["run_id", "listing_id", "split"])
 
 
-RESIDUALS_SQL = _sql(RENT_ROWS_SQL, body="""
+RESIDUALS_SQL = _sql(RENT_ROWS_CTE, body="""
 SELECT run_id, listing_id, split, actual, predicted,
        CASE WHEN actual IS NOT NULL AND NOT (NOT isfinite(predicted) AND NOT isinf(predicted)) THEN actual - predicted END AS residual,
        CASE WHEN actual IS NOT NULL AND NOT (NOT isfinite(predicted) AND NOT isinf(predicted)) THEN abs(actual - predicted) END AS abs_error
@@ -279,7 +279,7 @@ def worst_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return top.select("position", "listing_id", "actual", "predicted", F.col("residual").alias("error"), "abs_error")
 
 
-WORST_ERRORS_SQL = _sql(RENT_ROWS_SQL, body="""
+WORST_ERRORS_SQL = _sql(RENT_ROWS_CTE, body="""
 SELECT CAST(row_number() OVER (ORDER BY abs(actual - predicted) DESC, listing_id) AS BIGINT) AS position,
        listing_id, actual, predicted, actual - predicted AS error, abs(actual - predicted) AS abs_error
 FROM complete WHERE run_id = (SELECT run_id FROM tuned) AND split = 'test'
@@ -291,7 +291,7 @@ def error_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.error_stats(residuals(spark, data_dir), ["run_id", "split"])
 
 
-ERROR_STATS_SQL = _sql(RENT_ROWS_SQL, body="""
+ERROR_STATS_SQL = _sql(RENT_ROWS_CTE, body="""
 SELECT run_id, split, count(*) AS n, avg(e) AS mean_abs_error, quantile_cont(e, 0.5) AS median_abs_error,
        CASE WHEN count(*) >= 2 THEN stddev_samp(e) END AS std_abs_error, max(e) AS max_abs_error,
        quantile_cont(e, 0.95) AS p95_abs_error
@@ -303,7 +303,7 @@ def error_by_target_level(spark: SparkSession, data_dir: str, bins: int = 20) ->
     return evaluate.error_by_level(_tuned_test_residuals(spark, data_dir), bins=bins)
 
 
-ERROR_BY_TARGET_LEVEL_SQL = _sql(RENT_ROWS_SQL, body="""
+ERROR_BY_TARGET_LEVEL_SQL = _sql(RENT_ROWS_CTE, body="""
 , t AS (SELECT actual, abs(actual - predicted) AS e FROM complete
         WHERE run_id = (SELECT run_id FROM tuned) AND split = 'test'),
 s AS (SELECT min(actual) AS lo, (max(actual) - min(actual)) / 20 AS w, quantile_cont(e, 0.5) AS med,
