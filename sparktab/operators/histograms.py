@@ -73,7 +73,8 @@ def histogram_by_class(df: DataFrame, columns: Sequence[str], class_col: str, cl
     values = long_values(df.filter(F.col(class_col).isNotNull()), columns, keep=[class_col])
     ranges = value_ranges(values, ["column_name"], bins, constant_pad)
     counts = binned_counts(values, ranges, ["column_name"], ["column_name", class_col], bins)
-    class_list = F.array(*[F.lit(c) for c in classes])
+    class_type = df.schema[class_col].dataType
+    class_list = F.array(*[F.lit(c).cast(class_type) for c in classes])
     grid = bin_grid(ranges, ["column_name"], bins).withColumn(class_col, F.explode(class_list))
     out = grid.join(counts, ["column_name", "bin", class_col], "left") \
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
@@ -98,7 +99,8 @@ def histogram_density(df: DataFrame, columns: Sequence[str], class_col: str, cla
               .withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins)))
     counts = binned_counts(values, ranges, ["column_name"], ["column_name", class_col], bins)
     totals = values.groupBy("column_name", class_col).agg(F.count(F.lit(1)).alias("_total"))
-    class_list = F.array(*[F.lit(c) for c in classes])
+    class_type = df.schema[class_col].dataType
+    class_list = F.array(*[F.lit(c).cast(class_type) for c in classes])
     grid = bin_grid(ranges, ["column_name"], bins).withColumn(class_col, F.explode(class_list))
     out = (grid.join(counts, ["column_name", "bin", class_col], "left")
            .join(F.broadcast(totals), ["column_name", class_col], "left")

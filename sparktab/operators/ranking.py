@@ -70,5 +70,5 @@ def exact_rank(df: DataFrame, order_cols: Sequence[str], partition_cols: Sequenc
     offsets = counts.withColumn("_offset", F.sum("_size").over(running) - F.col("_size")).drop("_size")
     joined = bucketed.join(offsets, [*partition_cols, "_bucket"])
     within = Window.partitionBy(*parts, "_bucket").orderBy(*[quoted(c) for c in order_cols])
-    return (joined.withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop("_bucket", "_offset"))
+    ranked = joined.withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+    return ranked.select(*[quoted(c) for c in df.columns], rank_col)

@@ -255,8 +255,9 @@ RATE_GROUPINGS = [["Sex"], ["Pclass"], ["Pclass", "Sex"]]
 
 
 def _rates(spark: SparkSession, data_dir: str, groupings=None) -> DataFrame:
-    return explore.target_rate_by(clean_manifest(spark, data_dir), TARGET, groupings or RATE_GROUPINGS,
-                                  rate_name="survival_rate")
+    rates = explore.target_rate_by(clean_manifest(spark, data_dir), TARGET, groupings or RATE_GROUPINGS,
+                                   rate_name="survival_rate")
+    return rates.select("grouping", "Pclass", "Sex", "n", "survival_rate")
 
 
 def target_rate_by(spark: SparkSession, data_dir: str) -> DataFrame:
