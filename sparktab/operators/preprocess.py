@@ -131,12 +131,22 @@ class PopulationScalerModel(_FittedModel):
         return df.withColumns(out)
 
 
-def _sorted_vocabulary(df: DataFrame, c: str, limit: int) -> list:
-    values = (df.select(quoted(c).alias("v")).filter(F.col("v").isNotNull()).distinct()
-              .orderBy("v").limit(limit + 1).collect())
-    if len(values) > limit:
-        raise ValueError(f"column {c!r} has more than {limit} categories")
-    return [r["v"] for r in values]
+def _sorted_vocabularies(df: DataFrame, cols: Sequence[str], limit: int) -> dict[str, list]:
+    """Sorted distinct non-NULL values of each column, all columns in one aggregation.
+
+    Each partial buffer holds at most the column's vocabulary, so the result is
+    bounded by ``limit`` values per column; a larger vocabulary is an error.
+    """
+    aggs = [F.slice(F.array_sort(F.collect_set(quoted(c))), 1, limit + 1).alias(f"v{i}")
+            for i, c in enumerate(cols)]
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(cols):
+        values = list(row[f"v{i}"] or [])
+        if len(values) > limit:
+            raise ValueError(f"column {c!r} has more than {limit} categories")
+        out[c] = values
+    return out
 
 
 class OneHotIndicators(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -159,7 +169,7 @@ class OneHotIndicators(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
 
     def _fit(self, df: DataFrame) -> "OneHotIndicatorsModel":
         limit = self.getOrDefault(self.maxCategories)
-        vocab = {c: _sorted_vocabulary(df, c, limit) for c in self.getInputCols()}
+        vocab = _sorted_vocabularies(df, self.getInputCols(), limit)
         return OneHotIndicatorsModel(inputCols=self.getInputCols(), stats=json.dumps(
             {"vocab": vocab, "drop_first": self.getOrDefault(self.dropFirst)}))
 
@@ -192,7 +202,7 @@ class OrdinalCodes(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "OrdinalCodesModel":
-        vocab = {c: _sorted_vocabulary(df, c, MAX_VOCABULARY) for c in self.getInputCols()}
+        vocab = _sorted_vocabularies(df, self.getInputCols(), MAX_VOCABULARY)
         return OrdinalCodesModel(inputCols=self.getInputCols(), stats=json.dumps({"vocab": vocab}))
 
 

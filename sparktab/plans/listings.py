@@ -306,7 +306,7 @@ def current_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = model_frame(spark, data_dir)
+    frame = model_frame(spark, data_dir).cache()
     stages = Pipeline(stages=[preprocess.ModeImputer(inputCols=RENT_CATEGORICAL),
                               preprocess.OrdinalCodes(inputCols=RENT_CATEGORICAL)]).fit(frame)
     return stages.transform(current_homes(spark, data_dir)).select(KEY, *RENT_CATEGORICAL)
@@ -344,7 +344,7 @@ def rent_features(model, homes: DataFrame) -> DataFrame:
 def rent_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocessing fitted on homes with a rent, saved, reloaded and applied to every current home."""
     from pyspark.ml import PipelineModel
-    model = fitted_rent_preprocessor(model_frame(spark, data_dir))
+    model = fitted_rent_preprocessor(model_frame(spark, data_dir).cache())
     path = f"{job_dir(spark, 'rent_preprocess')}/model"
     model.save(path)
     return rent_features(PipelineModel.load(path), current_homes(spark, data_dir))

@@ -544,6 +544,7 @@ def passenger_preprocessor(numeric=NUMERIC, categorical=CATEGORICAL, drop_first:
 
 def processed_frame(df: DataFrame):
     """Fit the profiling job's preprocessing on all rows of ``df``; returns (frame, names)."""
+    df = df.cache()
     model = passenger_preprocessor().fit(df)
     names = preprocess.feature_columns(model, NUMERIC)
     out = model.transform(df).select(ID, *[F.col(n).cast("double") for n in names], TARGET)

@@ -48,7 +48,7 @@ def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS coefficients of log rent on the ten preprocessed features."""
-    frame = L.model_frame(spark, data_dir)
+    frame = L.model_frame(spark, data_dir).cache()
     pre = L.fitted_rent_preprocessor(frame)
     rows = L.rent_features(pre, frame).filter(F.col(LABEL).isNotNull())
     assembled = models.FeatureAssembler(excludeCols=NOT_FEATURES).transform(rows)
@@ -83,7 +83,7 @@ def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     Folds are assigned to distinct homes (by a seeded hash rank), so copies of
     one home drawn several times always share a fold.
     """
-    frame = L.model_frame(spark, data_dir)
+    frame = L.model_frame(spark, data_dir).cache()
     pre = L.fitted_rent_preprocessor(frame)
     feats = L.rent_features(pre, frame)
     draws = splitting.bootstrap_sample(frame.select(KEY), KEY, 0.2, seed=SEED)
