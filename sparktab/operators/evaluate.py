@@ -101,7 +101,7 @@ def residual_qq(res: DataFrame, by: Sequence[str], col: str = "residual", tie: s
 
     Ranks come from the distributed exact rank, so a large run is not sorted in one task.
     """
-    vals = res.filter(F.col(col).isNotNull()).select(*by, col, tie)
+    vals = res.filter(F.col(col).isNotNull()).select(*by, col, tie).cache()
     counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     ranked = exact_rank(vals, [col, tie], by, rank_col="i")
     n = F.col("_n").cast("double")
