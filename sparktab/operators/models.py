@@ -23,7 +23,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 MAX_TREE_DEPTH = 30
@@ -42,6 +42,31 @@ def spread_for_training(df: DataFrame) -> DataFrame:
     return df
 
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) / (1024 * 1024))
+
+
+def tree_memory_mb() -> int:
+    """Histogram memory per tree-building task, sized to the heap each task thread can use.
+
+    MLlib's default of 256 MB per task suits large executors; a small local heap
+    shared by many task threads gets a proportionally smaller budget.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return 256
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap, slots = conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
+    else:
+        heap, slots = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    return int(max(64, min(256, _memory_mb(heap) / max(1, slots) / 4)))
+
+
 def tree_depth(depth: int | None) -> int:
     """An unlimited depth becomes MLlib's deepest tree."""
     return MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH)
@@ -121,7 +146,7 @@ def forest_classifier(n_trees: int = 100, max_depth: int | None = None, min_spli
     return RandomForestClassifier(labelCol=label, numTrees=n_trees, maxDepth=tree_depth(max_depth),
                                   minInstancesPerNode=min_instances(min_split, min_leaf), impurity="gini",
                                   featureSubsetStrategy="sqrt", bootstrap=True, seed=seed, maxBins=max_bins,
-                                  cacheNodeIds=True)
+                                  cacheNodeIds=True, maxMemoryInMB=tree_memory_mb())
 
 
 def boosting_classifier(n_trees: int = 100, max_depth: int = 3, learning_rate: float = 0.1,
@@ -130,7 +155,7 @@ def boosting_classifier(n_trees: int = 100, max_depth: int = 3, learning_rate: f
     """Log-loss gradient boosting."""
     return GBTClassifier(labelCol=label, maxIter=n_trees, maxDepth=tree_depth(max_depth), stepSize=learning_rate,
                          subsamplingRate=subsample, minInstancesPerNode=min_instances(min_split, 1),
-                         lossType="logistic", seed=seed, maxBins=max_bins)
+                         lossType="logistic", seed=seed, maxBins=max_bins, maxMemoryInMB=tree_memory_mb())
 
 
 def linear_regressor(label: str = "label") -> LinearRegression:
@@ -144,14 +169,15 @@ def forest_regressor(n_trees: int = 100, max_depth: int | None = None, min_split
     """Bagged variance-reduction trees considering every feature at each split."""
     return RandomForestRegressor(labelCol=label, numTrees=n_trees, maxDepth=tree_depth(max_depth),
                                  minInstancesPerNode=min_instances(min_split, 1), featureSubsetStrategy="all",
-                                 bootstrap=True, seed=seed, maxBins=max_bins, cacheNodeIds=True)
+                                 bootstrap=True, seed=seed, maxBins=max_bins, cacheNodeIds=True,
+                                 maxMemoryInMB=tree_memory_mb())
 
 
 def boosted_regressor(n_trees: int = 100, learning_rate: float = 0.1, max_depth: int = 5, seed: int = 42,
                       label: str = "label", max_bins: int = DEFAULT_MAX_BINS) -> GBTRegressor:
     """Squared-error gradient boosting."""
     return GBTRegressor(labelCol=label, maxIter=n_trees, stepSize=learning_rate, maxDepth=tree_depth(max_depth),
-                        lossType="squared", seed=seed, maxBins=max_bins)
+                        lossType="squared", seed=seed, maxBins=max_bins, maxMemoryInMB=tree_memory_mb())
 
 
 def coefficient_rows(model, names: Sequence[str]) -> list[tuple[str, float]]:
