@@ -175,7 +175,12 @@ def regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
         scored.append(val.select(F.lit(name).alias("model"), KEY, "split", F.col(LABEL).alias("actual"),
                                  F.col("prediction").alias("predicted")))
     tuned = tuned_forest(spark, data_dir)
-    tuned_scores = tuned.best_model.transform(prepared).select(
+    # The tuned forest was fitted on features preprocessed with all homes that have a rent,
+    # so it is scored on features from that same fitted preprocessing.
+    pre_all = L.fitted_rent_preprocessor(L.model_frame(spark, data_dir).cache())
+    tuned_rows = pre_all.transform(data).select(KEY, "split", *[F.col(c).cast("double") for c in RENT_FEATURES],
+                                                LABEL)
+    tuned_scores = tuned.best_model.transform(tuned_rows).select(
         F.lit("forest_tuned").alias("model"), KEY, "split", F.col(LABEL).alias("actual"),
         F.col("prediction").alias("predicted"))
     scored.append(tuned_scores)
