@@ -338,7 +338,6 @@ def histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _class_hist_sql(pad: float, density: bool) -> str:
-    value = "n * 1.0 / (t.total * g.w)" if density else None
     body = f"""
 , v AS (SELECT 'Age' AS column_name, Survived, Age AS x FROM clean WHERE Survived IS NOT NULL AND Age IS NOT NULL
         UNION ALL SELECT 'Fare', Survived, Fare FROM clean WHERE Survived IS NOT NULL AND Fare IS NOT NULL),
@@ -365,7 +364,6 @@ SELECT grid.column_name, grid.bin, grid.Survived, bin_low, bin_high, coalesce(c.
         "sum(coalesce(c.n, 0)) OVER (PARTITION BY grid.column_name, grid.bin ORDER BY grid.Survived) AS stacked"}
 FROM grid LEFT JOIN c USING (column_name, bin, Survived) LEFT JOIN t USING (column_name, Survived)
 """
-    del value
     return _with_clean(body)
 
 
@@ -595,10 +593,9 @@ PROCESSED_SCHEMA = ("PassengerId bigint, Pclass double, Age double, SibSp double
 
 def features_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write processed features and target as CSV and read them back with the declared schema."""
-    from pyspark.sql.types import _parse_datatype_string
     frame, _ = processed_frame(clean_manifest(spark, data_dir))
     path = csv_sink(frame, f"{job_dir(spark, 'features_csv_export')}/processed_csv")
-    return csv_scan(spark, path, schema=_parse_datatype_string(PROCESSED_SCHEMA))
+    return csv_scan(spark, path, schema=PROCESSED_SCHEMA)
 
 
 # ---------------------------------------------------------------- whole jobs
