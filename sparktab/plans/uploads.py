@@ -8,7 +8,6 @@ merge them into the manifest so each passenger has one current row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from sparktab.operators import clean as cleaning

@@ -1,6 +1,5 @@
 """Physical plans: no Python evaluation, pruned scans, no global window over a table."""
 
-import re
 
 import pytest
 from pyspark.sql import functions as F
