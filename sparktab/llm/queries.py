@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import decontaminate, shards, simhash
+from sparktab.llm import (
+    decontaminate, language, licences, main_text, nearest, piece_counts, pieces, shards, simhash, warc)
+from sparktab.session import job_dir
 from sparktab.sources.tables import read_table
 
 SHARDS = 24
+NEIGHBOURS = 20
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +45,59 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = simhash.near_groups(docs, shingle_words=4, keep=["doc_id"])
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    docs, model = read_table(spark, data_dir, "documents"), piece_model()
+    encoded = pieces.encode(docs.select("doc_id", "text"), model)
+    same = F.col("decoded").eqNullSafe(F.replace("text", F.lit(pieces.SPACE), F.lit(" ")))
+    return pieces.decode(encoded, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+                                                same.alias("round_trip"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and licence texts in every document."""
+    found = licences.scan(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", F.col("n_names").alias("n_base"), "first_word", "last_word",
+                        F.array_join("name_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score", "spans")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the unigram vocabulary."""
+    return piece_counts.count_pieces(read_table(spark, data_dir, "documents"), piece_model(), keep=["doc_id", "source"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all others."""
+    rows = nearest.usable(read_table(spark, data_dir, "embeddings"), "embedding", "vec_id")
+    index, longest = nearest.build_index(rows)
+    return nearest.nearest(rows.where("id % 20 = 0"), index, longest, NEIGHBOURS)
+
+
+def held_out() -> Column:
+    """Documents that take no part in learning: a fifth, by the hash of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit(docs.where(~held_out()))
+    found = language.identify(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = main_text.extract(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and look every one up again through the capture index."""
+    pages, folder = read_table(spark, data_dir, "pages"), job_dir(spark, "warc")
+    parts = warc.write_index(warc.write_archives(pages, folder), folder)
+    return warc.lookup(pages.select("url"), parts, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -55,13 +55,14 @@ def portions(batch: pa.RecordBatch, at: int, most: int = PORTION) -> Iterator[pa
 
 def add_columns(df: DataFrame, text: str, fields: str,
                 start: Callable[[], Callable[[pa.Array], list]],
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, portion: int = PORTION) -> DataFrame:
     """Put columns derived from whole texts beside each row.
 
     ``start`` runs once per task and returns the function from a string array
     to one array per field of ``fields`` (a DDL string).  ``keep`` names the
-    columns to return, all by default.  An earlier column that has the name
-    of a new one, in any case, is replaced.
+    columns to return, all by default.  ``portion`` bounds the bytes of text
+    that the function gets at once.  An earlier column that has the name of a
+    new one, in any case, is replaced.
     """
     new = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in new}
@@ -77,7 +78,7 @@ def add_columns(df: DataFrame, text: str, fields: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = start()
         for batch in batches:
-            for part in portions(batch, at):
+            for part in portions(batch, at, portion):
                 yield pa.RecordBatch.from_arrays(part.columns[:width] + make(part.column(at)),
                                                  names=schema.names)
 
