@@ -69,10 +69,12 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     table = fingerprints.toDF("f")
     ball = F.array(F.lit(0).cast("long"), *(F.lit(1 << i).cast("long") for i in range(32)))
     half = F.array(F.shiftrightunsigned("f", 32), F.col("f").bitwiseAND(0xFFFFFFFF) + F.lit(1 << 32))
-    stored = (table.select("f", F.explode(half).alias("half"))
-              .select("f", F.explode(F.transform(ball, lambda flip: F.col("half").bitwiseXOR(flip))).alias("key")))
+    stored = (table.select("f", F.explode(half).alias("half")).select("f", "half", F.posexplode(ball).alias("flip", "mask"))
+              .select("f", F.col("half").bitwiseXOR(F.col("mask")).alias("key"), F.col("flip").cast("byte").alias("flip")))
     near = (F.col("x.f") < F.col("y.f")) & (F.bit_count(F.col("x.f").bitwiseXOR(F.col("y.f"))) <= 4)
-    return (stored.alias("x").join(stored.alias("y"), (F.col("x.key") == F.col("y.key")) & near)
+    # Two balls share up to 33 values.  Equal halves meet at the value itself, others where the flips are in this order.
+    once = (F.col("y.flip") == 0) | ((F.col("x.flip") > 0) & (F.col("x.flip") < F.col("y.flip")))
+    return (stored.alias("x").join(stored.alias("y"), (F.col("x.key") == F.col("y.key")) & near & once)
             .select(F.col("x.f").alias("a"), F.col("y.f").alias("b")).distinct())
 
 
