@@ -16,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparktab.llm.pieces import PORTION, Pieces, read_pieces, spaced_words
+from sparktab.llm.pieces import Pieces, read_pieces, spaced_words
 from sparktab.llm.texts import add_columns
 
 #: Words whose counts a task remembers before it starts anew.
 REMEMBERED = 1 << 19
+#: Bytes of text whose distinct words are counted together.
+PORTION = 16 << 20
 
 
 def counter(pieces: Pieces) -> Callable[[str], int]:

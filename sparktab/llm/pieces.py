@@ -33,8 +33,6 @@ ZIPF_SHIFT = 2.7
 RESOLUTION = 1024
 #: Distinct words that are encoded side by side.
 BLOCK = 1 << 14
-#: Bytes of text whose distinct words are encoded together.
-PORTION = 16 << 20
 
 
 class Pieces(NamedTuple):
@@ -228,7 +226,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", keep: list[str] | No
     pieces = read_pieces(model)
     shared = docs.sparkSession.sparkContext.broadcast((pieces, double_array(pieces)))
     return add_columns(docs, text, "piece_ids array<int>",
-                       lambda: lambda column: _encode(*shared.value, column), keep, PORTION)
+                       lambda: lambda column: _encode(*shared.value, column), keep)
 
 
 def decoded(pieces: Pieces, ids: pa.Array) -> pa.Array:

@@ -81,6 +81,8 @@ def add_columns(df: DataFrame, text: str, fields: str,
             for part in portions(batch, at, portion):
                 yield pa.RecordBatch.from_arrays(part.columns[:width] + make(part.column(at)),
                                                  names=schema.names)
+            # Workers outlive their tasks, so they give memory back between batches.
+            pa.default_memory_pool().release_unused()
 
     return plain.mapInArrow(run, schema).toDF(*(df.columns[i] for i in kept), *new.names)
 
