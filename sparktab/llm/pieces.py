@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
@@ -242,6 +242,23 @@ def decoded(pieces: Pieces, ids: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def encode_and_decode(docs: DataFrame, model: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``piece_ids`` and ``decoded``, as `encode` and `decode` do, in one pass over the texts."""
+    pieces = read_pieces(model)
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, double_array(pieces)))
+
+    def both(texts: pa.Array) -> list:
+        ids = _encode(*shared.value, texts)
+        return [*ids, decoded(shared.value[0], ids[0])]
+
+    return add_columns(docs, text, "piece_ids array<int>, decoded string", lambda: both, keep)
+
+
+def same_text(text: str = "text") -> Column:
+    """Whether ``decoded`` is the text; a visible space character comes back as a space."""
+    return F.col("decoded").eqNullSafe(F.replace(text, F.lit(SPACE), F.lit(" ")))
+
+
 def decode(encoded: DataFrame, model: str, ids: str = "piece_ids") -> DataFrame:
     """Add ``decoded``, the text that the ids stand for, without the leading space that encoding adds.
 

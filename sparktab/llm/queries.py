@@ -49,11 +49,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    docs, model = read_table(spark, data_dir, "documents"), piece_model()
-    encoded = pieces.encode(docs.select("doc_id", "text"), model)
-    same = F.col("decoded").eqNullSafe(F.replace("text", F.lit(pieces.SPACE), F.lit(" ")))
-    return pieces.decode(encoded, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-                                                same.alias("round_trip"))
+    coded = pieces.encode_and_decode(read_table(spark, data_dir, "documents"), piece_model(), keep=["doc_id", "text"])
+    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", pieces.same_text().alias("round_trip"))
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from sparktab.llm.piece_counts import count_pieces
-from sparktab.llm.pieces import SPACE, decode, encode, read_pieces
+from sparktab.llm.pieces import SPACE, decode, encode, encode_and_decode, read_pieces, same_text
 from tests.llm.samples import LONG, TEXTS, docs
 
 ODD = TEXTS + [(20, "  two  spaces "), (21, f"a{SPACE}b 😀\n\n\tz"), (22, "<s> </s> <0x0A>"), (23, SPACE), (24, " ")]
@@ -43,6 +43,8 @@ def test_ids_equal_the_public_implementation(spark, sf_tiny, model):
 
 def test_decoding_returns_the_text_and_counts_equal_lengths(spark, model):
     out = decode(encode(docs(spark, ODD), model), model)
+    both = encode_and_decode(docs(spark, ODD), model)
+    assert both.collect() == out.collect() and both.where(~same_text()).count() == 0
     for r in count_pieces(out, model).collect():
         assert r.decoded == (r.text.replace(SPACE, " ") if r.text is not None else None)
         assert r.n_pieces == len(r.piece_ids or [])
