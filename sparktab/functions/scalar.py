@@ -46,6 +46,12 @@ def strip_ws(c: ColumnOrName) -> Column:
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
+def decimal_number(c) -> F.Column:
+    """Text without surrounding white space if it is a decimal number, else NULL (``5f`` and ``0x1p3`` are not)."""
+    text = strip_ws(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text)
+
+
 def collapse_ws(c: ColumnOrName) -> Column:
     """Strip outer white space and collapse inner runs to one space."""
     return F.regexp_replace(strip_ws(c), r"\s+", " ")

@@ -28,7 +28,7 @@ MAX_AGE = 120.0
 def one_row_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per key where rows sharing a key are copies.
 
-    A hash aggregate with partial aggregation: copies collapse on the map side.
+    Copies collapse on the map side.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
@@ -81,13 +81,16 @@ def latest_snapshots(df: DataFrame, key: str, version: str, columns: Iterable[st
                      count_name: str | None = "n_snapshots") -> DataFrame:
     """The row with the greatest ``version`` per ``key``.
 
-    Rows equal in (key, version) are copies, so they are first collapsed and the
-    snapshot count is a plain count.  Both steps are partial aggregations, so a
-    home with very many snapshots is reduced on the map side.
+    Rows equal in (key, version) are copies.  They are collapsed first only if
+    snapshots are counted; without a count, one shuffle is enough.  All steps
+    are partial aggregations, so a home with very many snapshots is reduced on
+    the map side.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     payload = [c for c in cols if c not in (key, version)]
-    snaps = one_row_per_key(df.select(key, version, *payload), [key, version])
+    snaps = df.select(key, version, *payload)
+    if count_name:
+        snaps = one_row_per_key(snaps, [key, version])
     packed = F.struct(*[quoted(c) for c in [version] + payload])
     aggs = [F.max_by(packed, quoted(version)).alias("_w")]
     if count_name:

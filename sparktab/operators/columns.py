@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktab.functions.scalar import quoted, strip_ws
+from sparktab.functions.scalar import decimal_number, quoted
 
 
 def find_column(df: DataFrame, wanted: str) -> str:
@@ -43,7 +43,7 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str], integer: Sequence[str]
     """Text that does not parse becomes NULL; ``integer`` columns are cast to int after flooring."""
     out = {}
     for c in columns:
-        v = strip_ws(quoted(c).cast("string")).try_cast("double")
+        v = decimal_number(quoted(c).cast("string")).try_cast("double")
         out[c] = F.floor(v).cast("int") if c in integer else v
     return df.withColumns(out)
 

@@ -152,9 +152,9 @@ def pick_best(metrics: DataFrame, metric: str, tie: str) -> DataFrame:
 
 
 def deltas(metrics: DataFrame, baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row's metrics minus the single baseline row's."""
+    """Each row's metrics minus the single baseline row's; NULL differences without a baseline."""
     base = baseline.select(*[F.col(c).alias(f"_base_{c}") for c in columns]).limit(1)
-    joined = metrics.crossJoin(F.broadcast(base))
+    joined = metrics.join(F.broadcast(base), F.lit(True), "left")
     return joined.select(*metrics.columns, *[(F.col(c) - F.col(f"_base_{c}")).alias(f"{c}_delta") for c in columns])
 
 

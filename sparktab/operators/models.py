@@ -30,16 +30,15 @@ MAX_TREE_DEPTH = 30
 DEFAULT_MAX_BINS = 32
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core.
+def spread_for_training(df: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by ``key`` in ``spark.sql.shuffle.partitions`` sorted partitions.
 
-    Learners scan their input once per iteration; a small table stored in a
-    single file would otherwise run every iteration as one task.
+    Bagging draws rows by partition and place.  With this layout a forest
+    depends neither on the number of cores nor on rows that are filtered out
+    before fitting.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(key)
 
 
 def _memory_mb(text: str) -> int:

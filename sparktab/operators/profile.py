@@ -187,10 +187,8 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, k: int =
             .select("position", *[quoted(c) for c in cols]))
 
 
-def _sketch_input(c: F.Column, dtype: DataType) -> F.Column:
-    """A value the HyperLogLog sketch accepts: strings as they are, other types hashed."""
-    if isinstance(dtype, StringType):
-        return c
+def _sketch_input(c: F.Column) -> F.Column:
+    """A value that the HyperLogLog sketch counts; it skips empty strings, so every type is hashed."""
     return F.when(c.isNotNull(), F.xxhash64(c))
 
 
@@ -211,7 +209,7 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None,
         if approx_lg_k is None:
             aggs.append(F.count_distinct(c).alias(f"_d{i}"))
         else:
-            sketch = F.hll_sketch_agg(_sketch_input(c, f.dataType), approx_lg_k)
+            sketch = F.hll_sketch_agg(_sketch_input(c), approx_lg_k)
             aggs.append(F.hll_sketch_estimate(sketch).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     value_name = "n_distinct" if approx_lg_k is None else "n_distinct_est"

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from sparktab.functions.scalar import HASH_BITS, quoted
 
 ROWS_PER_BUCKET = 250_000
-MAX_BUCKET_BITS = 16
 
 
 def bucket_bits_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Number of bucket bits so that buckets hold about ``rows_per_bucket`` rows."""
     want = max(1, math.ceil(n_rows / rows_per_bucket))
-    return min(MAX_BUCKET_BITS, max(0, math.ceil(math.log2(want))))
+    return max(0, math.ceil(math.log2(want)))
 
 
 def _with_bucket(df: DataFrame, key: str, hashed: bool, bits: int) -> DataFrame:

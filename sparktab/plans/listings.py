@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.functions.scalar import log1p_target
+from sparktab.functions.scalar import log1p_target, nan_to_null, strip_ws
 from sparktab.operators import clean as cleaning
 from sparktab.operators import explore, histograms, preprocess, profile
 from sparktab.operators import split as splitting
@@ -402,3 +402,14 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(report_rows(out, "outliers", F.col("column_name"), ["lower", "upper", "n_outliers", "pct_outliers"]))
     return write_table(union_all(parts), f"{job_dir(spark, 'data_quality_summary')}/report")
 
+
+def listings_history_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per earlier sale in the history of each home's latest snapshot."""
+    latest = cleaning.latest_snapshots(raw_listings(spark, data_dir), KEY, VERSION,
+                                       [KEY, VERSION, "outcode", "history"], count_name=None)
+    sales = latest.select(KEY, "outcode", F.posexplode("history").alias("at", "sale")).where("sale IS NOT NULL")
+    day = F.when(F.col("sale.date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("sale.date").try_cast("date"))
+    return sales.select(KEY, (F.col("at") + 1).alias("position"), F.upper(strip_ws("outcode")).alias("outcode"),
+                        day.alias("sale_date"), F.col("sale.price").alias("price"),
+                        nan_to_null("sale.percentageChange").alias("percentage_change"),
+                        F.col("sale.numericChange").alias("numeric_change"))

@@ -670,3 +670,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     train = stratified_split(spark, data_dir).filter(F.col("split") == "train").drop("split")
     return splitting.stratified_kfold(train, ID, TARGET, k=5, seed=SPLIT_SEED)
+
+
+def fold_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per fold and class of the stratified folds, with a row for every pair."""
+    counts = stratified_kfold(spark, data_dir).groupBy("fold", TARGET).agg(F.count("*").alias("n"))
+    pairs = spark.range(10).select(F.expr("id div 2").cast("int").alias("fold"), (F.col("id") % 2).alias(TARGET))
+    rows = pairs.join(counts, ["fold", TARGET], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    # Ten rows reach these windows.
+    fold_rows = F.sum("n").over(Window.partitionBy("fold"))
+    overall = F.try_divide(F.sum("n").over(Window.partitionBy(TARGET)), F.sum("n").over(Window.partitionBy()))
+    return rows.select("fold", TARGET, "n", fold_rows.alias("fold_rows"), F.try_divide("n", fold_rows).alias("share"),
+                       overall.alias("overall_share"))

@@ -26,8 +26,8 @@ LABEL = "log_rent"
 SEED = L.SPLIT_SEED
 FOREST_GRID = [{"n_trees": t, "max_depth": d, "min_split": s} for t in (100, 200) for d in (10, 20) for s in (2, 5)]
 NOT_FEATURES = [KEY, LABEL, "split", "fold", "draw", "rentEstimate_currentPrice"]
-# The untuned forest grows trees this deep; deeper trees gain little on these features.
-FOREST_DEPTH = 12
+# The untuned forest grows its trees as deep as the learner allows.
+FOREST_DEPTH = None
 
 
 def rent_pipeline(learner) -> Pipeline:
@@ -66,13 +66,13 @@ def _scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = models.spread_for_training(split_frame(spark, data_dir)).cache()
+    data = models.spread_for_training(split_frame(spark, data_dir), KEY).cache()
     model = _fit_candidate(data, models.forest_regressor(100, FOREST_DEPTH, seed=SEED, label=LABEL))
     return _scored(model, data.filter(F.col("split").isin("validation", "test")))
 
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = models.spread_for_training(split_frame(spark, data_dir)).cache()
+    data = models.spread_for_training(split_frame(spark, data_dir), KEY).cache()
     model = _fit_candidate(data, models.boosted_regressor(100, 0.1, 5, seed=SEED, label=LABEL))
     return _scored(model, data.filter(F.col("split").isin("validation", "test")))
 
@@ -155,7 +155,7 @@ def rent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three candidates compared on validation rows, the tuned forest on all splits, diagnostics written."""
     folder = job_dir(spark, "regression_study")
-    data = models.spread_for_training(split_frame(spark, data_dir)).cache()
+    data = models.spread_for_training(split_frame(spark, data_dir), KEY).cache()
     train_rows = data.filter(F.col("split") == "train")
     pre = L.rent_preprocessor().fit(train_rows)
     prepared = pre.transform(data).select(KEY, "split", *[F.col(c).cast("double") for c in RENT_FEATURES], LABEL)

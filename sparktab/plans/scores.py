@@ -225,7 +225,7 @@ BASELINE_DELTA_SQL = _sql(SURVIVAL_ROWS_CTE, CLASS_METRICS_CTE, body="""
         WHERE r.status = 'finished' AND r.target = 'Survived'),
 b AS (SELECT * FROM m WHERE model = 'logistic_baseline' ORDER BY run_id LIMIT 1)
 SELECT m.run_id, m.model, m.accuracy, m.f1, m.accuracy - b.accuracy AS accuracy_delta, m.f1 - b.f1 AS f1_delta
-FROM m, b
+FROM m LEFT JOIN b ON TRUE
 """)
 
 

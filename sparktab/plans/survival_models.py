@@ -79,7 +79,7 @@ def _test_metrics(predictions: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(spark, data_dir, pipeline: Pipeline, derived: bool, job: str, numeric_only: bool = False):
-    data = models.spread_for_training(model_input(split_passengers(spark, data_dir), derived, numeric_only)).cache()
+    data = models.spread_for_training(model_input(split_passengers(spark, data_dir), derived, numeric_only), ID).cache()
     model = pipeline.fit(data.filter(F.col("split") == "train"))
     preds = _predict(model, data.filter(F.col("split") == "test"))
     out = write_table(preds, f"{job_dir(spark, job)}/test_predictions")
@@ -176,7 +176,7 @@ def grid_search_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline, derived-feature logistic, tuned forest and tuned boosting on the same test rows."""
-    data = models.spread_for_training(split_passengers(spark, data_dir)).cache()
+    data = models.spread_for_training(split_passengers(spark, data_dir), ID).cache()
     test = data.filter(F.col("split") == "test")
     train = data.filter(F.col("split") == "train")
     fitted = {}

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
-from sparktab.functions.scalar import strip_ws
+from sparktab.functions.scalar import decimal_number, strip_ws
 from sparktab.sources.csv_io import NULL_TOKENS
 
 # One field after a separating comma: a quoted field (quotes doubled inside) or unquoted text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive repetition runs as a loop, so a field of any length needs no stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def csv_fields(line: F.Column) -> F.Column:
@@ -75,7 +76,7 @@ def _null_tokens(v: F.Column) -> F.Column:
 
 def parse_long(v: F.Column) -> F.Column:
     """Integers, also written as integral decimals (``22.0``); anything else NULL."""
-    t = strip_ws(v)
+    t = decimal_number(v)
     direct = t.try_cast("bigint")
     d = t.try_cast("double")
     integral = (F.abs(d) < 9.0e18) & (d == F.floor(d))
@@ -83,8 +84,7 @@ def parse_long(v: F.Column) -> F.Column:
 
 
 def parse_double(v: F.Column) -> F.Column:
-    d = strip_ws(v).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return decimal_number(v).try_cast("double")
 
 
 def typed_value(v: F.Column, dtype: DataType) -> F.Column:

@@ -187,3 +187,30 @@ def test_column_names_with_dots(spark):
     out = profile.missing_counts(df).collect()
     assert {r["column_name"] for r in out} == {"a.b", "c"}
     assert math.isclose(profile.describe_numeric(df, ["a.b"]).first()["mean"], 1.0)
+
+
+def test_differences_are_null_without_a_baseline(spark):
+    from sparktab.operators.evaluate import deltas
+    metrics = spark.createDataFrame([(1, 0.5), (2, 0.7)], "run_id long, f1 double")
+    rows = deltas(metrics, metrics.where("false"), ["f1"]).collect()
+    assert [(r.run_id, r.f1_delta) for r in rows] == [(1, None), (2, None)]
+
+
+def test_sketches_count_empty_strings(spark):
+    from sparktab.operators.profile import column_cardinality
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("",)], "v string")
+    assert round(column_cardinality(df, approx_lg_k=12).first().n_distinct_est) == 3
+
+
+def test_latest_snapshots_need_one_shuffle(spark, sf_small):
+    from sparktab.plans.listings import rent_model_frame
+    plan = rent_model_frame(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_training_layout_ignores_other_rows(spark):
+    from sparktab.operators.models import spread_for_training
+    rows = spark.range(500).selectExpr("id", "id % 2 = 0 AS train")
+    place = lambda df: [r[:] for r in df.where("train").selectExpr("id", "spark_partition_id()").collect()]
+    few = rows.where("train OR id < 100").repartition(3)
+    assert place(spread_for_training(rows, "id")) == place(spread_for_training(few, "id"))

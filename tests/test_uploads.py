@@ -6,8 +6,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparktab.plans import uploads as U
+from sparktab.sources.uploads import csv_fields, parse_double, parse_long
 
 NULLS = {"", "NA", "N/A", "null", "NaN"}
 LONGS = {"PassengerId", "Survived", "Pclass", "SibSp", "Parch"}
@@ -109,3 +111,17 @@ def test_upsert_latest_upload_wins(spark, sf_small):
             if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
                 continue
             assert a == b, (pid, c, a, b)
+
+
+def test_very_long_quoted_fields(spark):
+    long_name = 'a ""b"", ' * 20_000
+    row = spark.createDataFrame([(f'1,"{long_name}",2',)], "line string").select(csv_fields(F.col("line")).alias("f")).first()
+    assert row.f == ["1", long_name.replace('""', '"'), "2"]
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    values = ["5f", "5d", "0x1p3", "Infinity", " 22.0 ", "1e3", "-.5", "."]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(
+        parse_double(F.col("v")).alias("d"), parse_long(F.col("v")).alias("i")).collect()
+    assert [r.d for r in rows] == [None] * 4 + [22.0, 1000.0, -0.5, None]
+    assert [r.i for r in rows] == [None] * 4 + [22, 1000, None, None]
