@@ -8,7 +8,8 @@ Hamming balls of radius 1 around both halves share a value.  Every distinct
 fingerprint is stored in the index under the balls of its halves (66 short
 rows), matches are fetched by an equality join, and the complete distance is
 verified.  With 32-bit keys, the number of false candidates stays small up to
-billions of distinct fingerprints.
+billions of distinct fingerprints.  Entries crowded by one large family of near
+copies are linked without comparing all their pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from sparktab.session import ensure_checkpoint_dir
 SEED = 42
 #: Hashes whose bits are counted at once.
 BLOCK = 1 << 16
+#: Fingerprints in one index entry up to which all their pairs are compared.
+CROWD = 128
 
 
 def _fingerprints(texts: pa.Array, size: int) -> list:
@@ -61,21 +64,48 @@ def fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 5,
                        lambda: lambda column: _fingerprints(column, shingle_words), keep)
 
 
-def near_pairs(fingerprints: DataFrame) -> DataFrame:
-    """All pairs (a, b) of distinct fingerprints, a < b, that differ in at most 4 bits.
+def _flips(bits: int) -> F.Column:
+    """An empty mask, then one mask for each single bit."""
+    return F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), i) for i in range(bits)))
 
-    ``fingerprints`` has one column of distinct longs.
+
+def _links_by_shared_points(table: DataFrame) -> DataFrame:
+    """Link every fingerprint to the smallest one that shares a value within 2 bits of both.
+
+    Fingerprints share such a value exactly if they differ in at most 4 bits, so
+    these links join the same groups as all pairs would.  The work grows with
+    the number of fingerprints (2,081 values each), not with its square.
+    """
+    one = table.select("f", F.posexplode(_flips(64)).alias("i", "first"))
+    two = one.select("f", "i", "first", F.posexplode(_flips(64)).alias("j", "second")).where("i < j or j = 0 and i = 0")
+    points = two.select("f", F.col("f").bitwiseXOR(F.col("first")).bitwiseXOR(F.col("second")).alias("point"))
+    least = points.groupBy("point").agg(F.min("f").alias("a"), F.max("f").alias("b")).where("a < b").select("point", "a")
+    return points.join(least, "point").where("a < f").select("a", F.col("f").alias("b")).distinct()
+
+
+def near_links(fingerprints: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b), a < b, between distinct fingerprints that differ in at most 4 bits.
+
+    ``fingerprints`` has one column of distinct longs.  Fingerprints that are
+    near each other are always connected by links.  An index entry with up to
+    ``crowd`` fingerprints yields its pairs; the fingerprints of fuller entries
+    are linked through the values that they share, so no entry makes more than
+    ``crowd`` links for each of its members.
     """
     table = fingerprints.toDF("f")
-    ball = F.array(F.lit(0).cast("long"), *(F.lit(1 << i).cast("long") for i in range(32)))
     half = F.array(F.shiftrightunsigned("f", 32), F.col("f").bitwiseAND(0xFFFFFFFF) + F.lit(1 << 32))
-    stored = (table.select("f", F.explode(half).alias("half")).select("f", "half", F.posexplode(ball).alias("flip", "mask"))
+    stored = (table.select("f", F.explode(half).alias("half"))
+              .select("f", "half", F.posexplode(_flips(32)).alias("flip", "mask"))
               .select("f", F.col("half").bitwiseXOR(F.col("mask")).alias("key"), F.col("flip").cast("byte").alias("flip")))
+    full = stored.groupBy("key").count().where(F.col("count") > crowd).select("key").checkpoint()
     near = (F.col("x.f") < F.col("y.f")) & (F.bit_count(F.col("x.f").bitwiseXOR(F.col("y.f"))) <= 4)
     # Two balls share up to 33 values.  Equal halves meet at the value itself, others where the flips are in this order.
     once = (F.col("y.flip") == 0) | ((F.col("x.flip") > 0) & (F.col("x.flip") < F.col("y.flip")))
-    return (stored.alias("x").join(stored.alias("y"), (F.col("x.key") == F.col("y.key")) & near & once)
-            .select(F.col("x.f").alias("a"), F.col("y.f").alias("b")).distinct())
+    sparse = stored.join(full, "key", "left_anti")
+    pairs = (sparse.alias("x").join(sparse.alias("y"), (F.col("x.key") == F.col("y.key")) & near & once)
+             .select(F.col("x.f").alias("a"), F.col("y.f").alias("b")))
+    crowded = stored.join(full, "key", "left_semi").select("f").distinct()
+    return pairs.union(_links_by_shared_points(crowded)).distinct()
 
 
 def near_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", shingle_words: int = 5,
@@ -91,7 +121,7 @@ def near_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", shi
     marked = marked.select(*(c for c in marked.columns if c.lower() != "component_id")).checkpoint()
     row_id = marked.columns[position(marked, row_id)]
     first = marked.groupBy("fingerprint").agg(F.min(row_id).alias("_first")).checkpoint()
-    roots = components(near_pairs(first.select("fingerprint"))).toDF("fingerprint", "_root").join(first, "fingerprint")
+    roots = components(near_links(first.select("fingerprint"))).toDF("fingerprint", "_root").join(first, "fingerprint")
     least = roots.groupBy("_root").agg(F.min("_first").alias("_least"))
     known = (first.join(roots.join(least, "_root").select("fingerprint", "_least"), "fingerprint", "left")
              .select("fingerprint", F.coalesce("_least", "_first").alias("component_id")))

@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from sparktab.llm.components import components
-from sparktab.llm.simhash import drop_near_copies, fingerprint, near_groups, near_pairs
+from sparktab.llm.simhash import drop_near_copies, fingerprint, near_groups, near_links
 from tests.llm.samples import TEXTS, docs, lower
 
 
@@ -28,8 +28,13 @@ def test_pairs_equal_brute_force(spark):
     prints = {c ^ sum(1 << b for b in random.sample(range(64), random.randrange(6))) for c in centres for _ in range(12)}
     signed = sorted(p - (1 << 64 if p >> 63 else 0) for p in prints)
     expected = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
-    found = near_pairs(spark.createDataFrame([(p,) for p in signed], "f long")).collect()
+    table = spark.createDataFrame([(p,) for p in signed], "f long")
+    found = near_links(table).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    fewer = near_links(table, crowd=3)
+    links = {tuple(r) for r in fewer.collect()}
+    assert links <= expected
+    assert set(components(fewer).collect()) == set(components(near_links(table)).collect())
 
 
 def test_components_of_a_long_path_and_a_star(spark):
