@@ -175,21 +175,29 @@ class OneHotIndicators(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
 
 
 class OneHotIndicatorsModel(_FittedModel):
-    def output_names(self) -> list[str]:
+    def _indicators(self) -> dict[str, tuple[str, object]]:
+        """Input column and category of each output column.
+
+        Spark's column names ignore case, so a name that repeats an earlier one
+        but for case gets a number.
+        """
         st = self._stats()
-        names = []
+        out, taken = {}, set()
         for c in self.getInputCols():
-            kept = st["vocab"][c][1:] if st["drop_first"] else st["vocab"][c]
-            names += [f"{c}_{v}" for v in kept]
-        return names
+            for v in st["vocab"][c][1:] if st["drop_first"] else st["vocab"][c]:
+                name, n = f"{c}_{v}", 1
+                while name.lower() in taken:
+                    n += 1
+                    name = f"{c}_{v}_{n}"
+                taken.add(name.lower())
+                out[name] = (c, v)
+        return out
+
+    def output_names(self) -> list[str]:
+        return list(self._indicators())
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        st = self._stats()
-        new = {}
-        for c in self.getInputCols():
-            kept = st["vocab"][c][1:] if st["drop_first"] else st["vocab"][c]
-            for v in kept:
-                new[f"{c}_{v}"] = F.when(quoted(c) == F.lit(v), 1.0).otherwise(0.0)
+        new = {name: F.when(quoted(c) == F.lit(v), 1.0).otherwise(0.0) for name, (c, v) in self._indicators().items()}
         return df.withColumns(new).drop(*self.getInputCols())
 
 

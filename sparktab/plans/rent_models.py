@@ -101,8 +101,7 @@ def _forest_search(sample: DataFrame):
         return {learner.numTrees: p["n_trees"], learner.maxDepth: models.tree_depth(p["max_depth"]),
                 learner.minInstancesPerNode: models.min_instances(p["min_split"], 1)}
 
-    return grid_search(pipe, FOREST_GRID, to_params, sample, "fold", 5, r_squared(LABEL),
-                       seed=SEED)
+    return grid_search(pipe, FOREST_GRID, to_params, sample, "fold", 5, r_squared(LABEL))
 
 
 def grid_search_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

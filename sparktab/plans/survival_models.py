@@ -93,6 +93,13 @@ def baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_metrics(preds)
 
 
+def derived_baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline with title group, family size and alone flag added, fitted on train, measured on test."""
+    pipe = survival_pipeline(models.PenalizedLogisticRegression(labelCol=TARGET), derived=True)
+    _, preds = _fit_and_score(spark, data_dir, pipe, True, "derived_baseline_classifier")
+    return _test_metrics(preds)
+
+
 def numeric_baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features only: train-fitted median imputation and scaling, logistic regression."""
     pipe = survival_pipeline(models.PenalizedLogisticRegression(labelCol=TARGET), numeric_only=True)
@@ -136,8 +143,7 @@ def _forest_search(train: DataFrame):
         return {learner.numTrees: p["n_trees"], learner.maxDepth: models.tree_depth(p["max_depth"]),
                 learner.minInstancesPerNode: models.min_instances(p["min_split"], p["min_leaf"])}
 
-    return grid_search(pipe, FOREST_GRID, to_params, train, "fold", 5, positive_f1(TARGET),
-                       seed=SEED)
+    return grid_search(pipe, FOREST_GRID, to_params, train, "fold", 5, positive_f1(TARGET))
 
 
 def _boosting_search(train: DataFrame):
@@ -149,7 +155,7 @@ def _boosting_search(train: DataFrame):
                 learner.stepSize: p["learning_rate"], learner.subsamplingRate: p["subsample"]}
 
     return grid_search(pipe, BOOSTING_GRID, to_params, train, "fold", 5, positive_f1(TARGET),
-                       seed=SEED)
+                       boosting_steps=learner.maxIter)
 
 
 _SEARCHES: dict[tuple[str, str, str], object] = {}
@@ -174,6 +180,19 @@ def grid_search_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "mean_f1 double, is_best boolean")
 
 
+def tuned_boosting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean five-fold F1 of every boosting grid point; the best is refitted, saved and measured on test rows."""
+    result = _searched(spark, data_dir, "boosting")
+    result.best_model.save(f"{job_dir(spark, 'tuned_boosting_grid')}/best_model")
+    test = split_passengers(spark, data_dir).filter(F.col("split") == "test")
+    measured = _test_metrics(_predict(result.best_model, model_input(test, derived=True))).first()
+    rows = [(p["n_trees"], p["max_depth"], p["learning_rate"], p["subsample"], float(score), i == result.best_index,
+             *((measured["accuracy"], measured["f1"]) if i == result.best_index else (None, None)))
+            for i, (p, score) in enumerate(zip(result.points, result.scores))]
+    return spark.createDataFrame(rows, "n_trees int, max_depth int, learning_rate double, subsample double, "
+                                       "mean_f1 double, is_best boolean, test_accuracy double, test_f1 double")
+
+
 def classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline, derived-feature logistic, tuned forest and tuned boosting on the same test rows."""
     data = models.spread_for_training(split_passengers(spark, data_dir), ID).cache()
