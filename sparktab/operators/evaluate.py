@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparktab.functions.scalar import equal_width_bin, normal_quantile, safe_ratio
 from sparktab.operators.histograms import bin_grid
 from sparktab.operators.profile import _long_form
+from sparktab.operators.quantiles import aggregate_with_quantiles
 from sparktab.operators.ranking import exact_rank
 
 
@@ -86,14 +87,12 @@ def error_stats(res: DataFrame, by: Sequence[str], col: str = "abs_error",
                 accuracy: int | None = None) -> DataFrame:
     """n, mean, median, sample std (NULL for one value), max and 95th percentile."""
     v = F.col(col)
-    q = (F.percentile(v, [0.5, 0.95]) if accuracy is None
-         else F.percentile_approx(v, [0.5, 0.95], accuracy))
-    agg = (res.filter(v.isNotNull()).groupBy(*by)
-           .agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean_abs_error"), q.alias("_q"),
-                F.stddev_samp(v).alias("_std"), F.max(v).alias("max_abs_error")))
-    return agg.select(*by, "n", "mean_abs_error", F.col("_q")[0].alias("median_abs_error"),
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean_abs_error"), F.stddev_samp(v).alias("_std"),
+            F.max(v).alias("max_abs_error")]
+    agg = aggregate_with_quantiles(res.filter(v.isNotNull()), by, aggs, [v], [0.5, 0.95], accuracy)
+    return agg.select(*by, "n", "mean_abs_error", F.col("_q0")[0].alias("median_abs_error"),
                       F.when(F.col("n") >= 2, F.col("_std")).alias("std_abs_error"), "max_abs_error",
-                      F.col("_q")[1].alias("p95_abs_error"))
+                      F.col("_q0")[1].alias("p95_abs_error"))
 
 
 def residual_qq(res: DataFrame, by: Sequence[str], col: str = "residual", tie: str = "listing_id") -> DataFrame:
@@ -128,12 +127,11 @@ def error_by_level(res: DataFrame, bins: int = 20, level: str = "actual", col: s
                    accuracy: int | None = None) -> DataFrame:
     """Error per equal-width bin of ``level`` (empty bins kept) beside the overall median and p95."""
     rows = res.filter(F.col(col).isNotNull() & F.col(level).isNotNull())
-    q = (F.percentile(F.col(col), [0.5, 0.95]) if accuracy is None
-         else F.percentile_approx(F.col(col), [0.5, 0.95], accuracy))
-    stats = rows.agg(F.min(level).alias("lo"), F.max(level).alias("hi"), q.alias("_q"))
+    stats = aggregate_with_quantiles(rows, [], [F.min(level).alias("lo"), F.max(level).alias("hi")], [F.col(col)],
+                                     [0.5, 0.95], accuracy)
     stats = stats.filter(F.col("lo").isNotNull()).select(
         F.lit(1).alias("_k"), "lo", ((F.col("hi") - F.col("lo")) / bins).alias("width"),
-        F.col("_q")[0].alias("overall_median"), F.col("_q")[1].alias("overall_p95"))
+        F.col("_q0")[0].alias("overall_median"), F.col("_q0")[1].alias("overall_p95"))
     b = F.when(F.col("width") > 0, equal_width_bin(level, "lo", "width", bins)).otherwise(F.lit(0))
     counts = (rows.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")
               .groupBy(b.alias("bin"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.functions.scalar import nan_to_null, quoted, safe_ratio
-from sparktab.operators.profile import _long_form, quantiles, unpivot_as_text
+from sparktab.operators.profile import QUARTILES, _long_form, unpivot_as_text
+from sparktab.operators.quantiles import aggregate_with_quantiles
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,11 +108,9 @@ def extreme_groups(rates: DataFrame, keys: Sequence[str], rate: str, extra: Sequ
 
 def _fences(df: DataFrame, columns: Sequence[str], k: float, min_count: int,
             accuracy: int | None) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(quoted(c).cast("double"))
-        aggs += [F.count(v).alias(f"_c{i}"), quantiles(v, (0.25, 0.5, 0.75), accuracy).alias(f"_q{i}")]
-    wide = df.agg(*aggs, F.count(F.lit(1)).alias("_rows"))
+    values = [nan_to_null(quoted(c).cast("double")) for c in columns]
+    aggs = [F.count(v).alias(f"_c{i}") for i, v in enumerate(values)]
+    wide = aggregate_with_quantiles(df, [], [*aggs, F.count(F.lit(1)).alias("_rows")], values, QUARTILES, accuracy)
     cols = [F.col("_rows")]
     for i in range(len(columns)):
         ok = F.col(f"_c{i}") >= min_count

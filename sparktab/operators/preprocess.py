@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sparktab.functions.scalar import (extract_title, family_size, group_titles, is_alone,
                                        nan_to_null, quoted)
+from sparktab.operators.quantiles import medians
 
 MAX_VOCABULARY = 100_000
 
@@ -64,13 +65,8 @@ class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParam
 
     def _fit(self, df: DataFrame) -> "MedianImputerModel":
         cols = self.getInputCols()
-        err = self.getOrDefault(self.relativeError)
-        if err > 0:
-            aggs = [F.percentile_approx(_numeric(c), 0.5, int(1 / err)).alias(c) for c in cols]
-        else:
-            aggs = [F.median(_numeric(c)).alias(c) for c in cols]
-        row = df.agg(*aggs).first()
-        return MedianImputerModel(inputCols=cols, stats=json.dumps({c: row[c] for c in cols}))
+        found = medians(df, cols, _numeric, self.getOrDefault(self.relativeError))
+        return MedianImputerModel(inputCols=cols, stats=json.dumps(found))
 
 
 class MedianImputerModel(_FittedModel):

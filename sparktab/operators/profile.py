@@ -16,6 +16,7 @@ from pyspark.sql.types import (BooleanType, DataType, DoubleType, FloatType, Int
                                LongType, NumericType, StringType, StructField, StructType)
 
 from sparktab.functions.scalar import is_floating, is_missing, nan_to_null, quoted
+from sparktab.operators.quantiles import aggregate_with_quantiles
 
 
 def _long_form(wide: DataFrame, rows: Sequence[Sequence[tuple[str, F.Column]]]) -> DataFrame:
@@ -252,27 +253,19 @@ def _snake(name: str) -> str:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def quantiles(c: F.Column, probs: Sequence[float], accuracy: int | None = None) -> F.Column:
-    """Linear-interpolation quantiles (exact), or approximate with ``accuracy``."""
-    if accuracy is None:
-        return F.percentile(c, list(probs))
-    return F.percentile_approx(c, list(probs), accuracy)
-
-
-def _describe_structs(columns: Sequence[str], accuracy: int | None):
+def _describe(df: DataFrame, by: Sequence[str], columns: Sequence[str], accuracy: int | None) -> DataFrame:
+    values = [nan_to_null(quoted(name).cast("double")) for name in columns]
     aggs, rows = [], []
-    for i, name in enumerate(columns):
-        v = nan_to_null(quoted(name).cast("double"))
+    for i, (name, v) in enumerate(zip(columns, values)):
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"),
-                 F.stddev_samp(v).alias(f"_std{i}"), F.min(v).alias(f"_min{i}"),
-                 quantiles(v, QUARTILES, accuracy).alias(f"_q{i}"), F.max(v).alias(f"_max{i}")]
-        rows.append([("column_name", F.lit(name)), ("count", F.col(f"_n{i}")),
+                 F.stddev_samp(v).alias(f"_std{i}"), F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
+        rows.append([*[(k, quoted(k)) for k in by], ("column_name", F.lit(name)), ("count", F.col(f"_n{i}")),
                      ("mean", F.col(f"_mean{i}")),
                      ("std", F.when(F.col(f"_n{i}") >= 2, F.col(f"_std{i}"))),
                      ("min", F.col(f"_min{i}")), ("p25", F.col(f"_q{i}")[0]),
                      ("p50", F.col(f"_q{i}")[1]), ("p75", F.col(f"_q{i}")[2]),
                      ("max", F.col(f"_max{i}"))])
-    return aggs, rows
+    return _long_form(aggregate_with_quantiles(df, by, aggs, values, QUARTILES, accuracy), rows)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
@@ -280,16 +273,13 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     """Count, mean, sample std, min, quartiles and max per numeric column."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    aggs, rows = _describe_structs(columns, accuracy)
-    return _long_form(df.agg(*aggs), rows)
+    return _describe(df, [], columns, accuracy)
 
 
 def grouped_describe(df: DataFrame, by: str, columns: Sequence[str],
                      accuracy: int | None = None) -> DataFrame:
-    """:func:`describe_numeric` per value of ``by`` (one aggregation)."""
-    aggs, rows = _describe_structs(columns, accuracy)
-    rows = [[(by, quoted(by))] + r for r in rows]
-    return _long_form(df.groupBy(quoted(by)).agg(*aggs), rows)
+    """:func:`describe_numeric` per value of ``by``."""
+    return _describe(df, [by], columns, accuracy)
 
 
 def validate_processed(processed: DataFrame, source: DataFrame, id_col: str, target: str,
