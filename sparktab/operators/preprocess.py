@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -28,8 +29,6 @@ from sparktab.functions.scalar import (extract_title, family_size, group_titles,
                                        nan_to_null, quoted)
 from sparktab.operators.quantiles import medians
 
-MAX_VOCABULARY = 100_000
-
 
 class _HasStats(Params):
     stats = Param(Params._dummy(), "stats", "fitted statistics as JSON text",
@@ -50,6 +49,13 @@ def _numeric(c: str) -> F.Column:
     return nan_to_null(quoted(c).cast("double"))
 
 
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows ``_rows`` of each distinct value; column i's values stand in ``_v<i>``, the others being NULL."""
+    values = df.select(*[quoted(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    names = [F.col(v) for v in values.columns]
+    return values.groupingSets([[name] for name in names], *names).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Fills gaps (NULL or NaN) with the median of the fitting rows (linear interpolation)."""
 
@@ -86,8 +92,11 @@ class ModeImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsW
 
     def _fit(self, df: DataFrame) -> "ModeImputerModel":
         cols = self.getInputCols()
-        row = df.agg(*[F.mode(quoted(c), deterministic=True).alias(c) for c in cols]).first()
-        return ModeImputerModel(inputCols=cols, stats=json.dumps({c: row[c] for c in cols}))
+        # The most frequent value sorts first, then the smallest; other columns' rows have no order.
+        row = _value_counts(df, cols).agg(*[
+            F.min_by(f"_v{i}", F.when(F.col(f"_v{i}").isNotNull(), F.struct(-F.col("_rows"), F.col(f"_v{i}"))))
+            .alias(f"_v{i}") for i in range(len(cols))]).first()
+        return ModeImputerModel(inputCols=cols, stats=json.dumps({c: row[i] for i, c in enumerate(cols)}))
 
 
 class ModeImputerModel(_FittedModel):
@@ -127,45 +136,34 @@ class PopulationScalerModel(_FittedModel):
         return df.withColumns(out)
 
 
-def _sorted_vocabularies(df: DataFrame, cols: Sequence[str], limit: int) -> dict[str, list]:
-    """Sorted distinct non-NULL values of each column, all columns in one aggregation.
+def _sorted_vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
+    """Sorted distinct non-NULL values of each column.
 
-    Each partial buffer holds at most the column's vocabulary, so the result is
-    bounded by ``limit`` values per column; a larger vocabulary is an error.
+    They are found on the executors.  The driver holds the result, which is the fitted model.
     """
-    aggs = [F.slice(F.array_sort(F.collect_set(quoted(c))), 1, limit + 1).alias(f"v{i}")
-            for i, c in enumerate(cols)]
-    row = df.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(cols):
-        values = list(row[f"v{i}"] or [])
-        if len(values) > limit:
-            raise ValueError(f"column {c!r} has more than {limit} categories")
-        out[c] = values
-    return out
+    rows = _value_counts(df, cols).drop("_rows").collect()
+    return {c: sorted(row[i] for row in rows if row[i] is not None) for i, c in enumerate(cols)}
 
 
 class OneHotIndicators(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """One 0/1 double column per sorted training category (unseen values give all zeros).
 
     ``dropFirst`` leaves out the first sorted category.  Output columns are
-    named ``column_value`` and replace the input column.
+    named ``column_value`` and replace the input column.  For columns of very many
+    values see :func:`sparse_indicators`.
     """
 
     dropFirst = Param(Params._dummy(), "dropFirst", "omit the first sorted category",
                       typeConverter=TypeConverters.toBoolean)
-    maxCategories = Param(Params._dummy(), "maxCategories", "largest vocabulary accepted",
-                          typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCols=None, dropFirst=False, maxCategories=1000):
+    def __init__(self, inputCols=None, dropFirst=False):
         super().__init__()
-        self._setDefault(dropFirst=False, maxCategories=1000)
+        self._setDefault(dropFirst=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "OneHotIndicatorsModel":
-        limit = self.getOrDefault(self.maxCategories)
-        vocab = _sorted_vocabularies(df, self.getInputCols(), limit)
+        vocab = _sorted_vocabularies(df, self.getInputCols())
         return OneHotIndicatorsModel(inputCols=self.getInputCols(), stats=json.dumps(
             {"vocab": vocab, "drop_first": self.getOrDefault(self.dropFirst)}))
 
@@ -206,22 +204,44 @@ class OrdinalCodes(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "OrdinalCodesModel":
-        vocab = _sorted_vocabularies(df, self.getInputCols(), MAX_VOCABULARY)
+        vocab = _sorted_vocabularies(df, self.getInputCols())
         return OrdinalCodesModel(inputCols=self.getInputCols(), stats=json.dumps({"vocab": vocab}))
 
 
 class OrdinalCodesModel(_FittedModel):
+    # Built at the first transform: handing a long vocabulary to the JVM takes a while.
+    _indexer = None
+
     def _transform(self, df: DataFrame) -> DataFrame:
         vocab = self._stats()["vocab"]
-        out = {}
-        for c in self.getInputCols():
-            values = vocab[c]
-            if not values:
-                out[c] = F.lit(-1.0)
-                continue
-            mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(float(i)))])
-            out[c] = F.coalesce(mapping[quoted(c)], F.lit(-1.0))
-        return df.withColumns(out)
+        codes = {c: F.lit(-1.0) for c in self.getInputCols()}
+        known = [c for c in codes if vocab[c]]
+        if not known:
+            return df.withColumns(codes)
+        texts, places = [f"_text{i}" for i in range(len(known))], [f"_place{i}" for i in range(len(known))]
+        if self._indexer is None:
+            self._indexer = StringIndexerModel.from_arrays_of_labels(
+                [[str(v) for v in vocab[c]] for c in known], inputCols=texts, outputCols=places, handleInvalid="keep")
+        for c, place in zip(known, places):
+            # Unseen values and NULL come after the last known one.
+            codes[c] = F.when(F.col(place) < len(vocab[c]), F.col(place)).otherwise(-1.0)
+        placed = self._indexer.transform(df.withColumns({t: quoted(c).cast("string") for t, c in zip(texts, known)}))
+        return placed.withColumns(codes).drop(*texts, *places)
+
+
+def sparse_indicators(columns: Sequence[str], suffix: str = "_values") -> list:
+    """Stages that add, for each text column, a sparse vector with one place for each fitted value.
+
+    Unseen values give all zeros.  The number of values has no limit but the driver's memory.
+    """
+    texts, places = [f"{c}_text" for c in columns], [f"{c}_place" for c in columns]
+    # The encoder refuses empty names, so each value gets a character in front.
+    named = ", ".join(f"concat('=', `{c}`) AS `{t}`" for c, t in zip(columns, texts))
+    # The indexer puts unseen values last, and the encoder drops the last place.
+    return [SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__"),
+            StringIndexer(inputCols=texts, outputCols=places, handleInvalid="keep",
+                          stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=places, outputCols=[f"{c}{suffix}" for c in columns], dropLast=True)]
 
 
 class PassengerFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +108,24 @@ def numeric_baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     return _test_metrics(preds)
 
 
+def all_columns_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline on every column: each name, ticket and cabin of the train rows is a feature of its own."""
+    numbers = ["PassengerNumber", *P.NUMERIC]
+    texts = ["Name", "Sex", "Ticket", "Cabin", "Embarked"]
+    data = split_passengers(spark, data_dir).withColumn("PassengerNumber", F.col(ID))
+    data = models.spread_for_training(data.select(ID, TARGET, "split", *numbers, *texts), ID).cache()
+    pipe = Pipeline(stages=[
+        preprocess.MedianImputer(inputCols=numbers), preprocess.PopulationScaler(inputCols=numbers),
+        preprocess.ModeImputer(inputCols=texts), *preprocess.sparse_indicators(texts),
+        VectorAssembler(inputCols=[*numbers, *(f"{c}_values" for c in texts)], outputCol="features"),
+        models.PenalizedLogisticRegression(labelCol=TARGET)])
+    model = pipe.fit(data.filter(F.col("split") == "train"))
+    preds = write_table(_predict(model, data.filter(F.col("split") == "test")),
+                        f"{job_dir(spark, 'all_columns_classifier')}/test_predictions")
+    data.unpersist()
+    return _test_metrics(preds).withColumn("n_features", F.lit(model.stages[-1].numFeatures).cast("bigint"))
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the penalised logistic model on the eight processed features."""
     frame, names = P.processed_frame(P.clean_manifest(spark, data_dir))
