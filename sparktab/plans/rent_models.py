@@ -7,6 +7,8 @@ for the jobs that say so) and applied to every other row unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,23 +79,20 @@ def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(model, data.filter(F.col("split").isin("validation", "test")))
 
 
-def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap draws with preprocessed features, log rent and a fold per home.
+def tuning_sample(feats: DataFrame) -> DataFrame:
+    """Bootstrap draws of preprocessed homes with log rent and a fold per home.
 
     Folds are assigned to distinct homes (by a seeded hash rank), so copies of
     one home drawn several times always share a fold.
     """
-    frame = L.model_frame(spark, data_dir).cache()
-    pre = L.fitted_rent_preprocessor(frame)
-    feats = L.rent_features(pre, frame)
-    draws = splitting.bootstrap_sample(frame.select(KEY), KEY, 0.2, seed=SEED)
+    draws = splitting.bootstrap_sample(feats.select(KEY), KEY, 0.2, seed=SEED)
     homes = draws.select(KEY).distinct().withColumn("_h", seeded_hash(f"{SEED}:fold", KEY))
     ranked = exact_rank(homes, ["_h", KEY], rank_col="_r", hashed=True)
     folds = ranked.select(KEY, F.pmod(F.col("_r") - 1, F.lit(5)).cast("int").alias("fold"))
     return draws.join(folds, KEY).join(feats, KEY).filter(F.col(LABEL).isNotNull())
 
 
-def _forest_search(sample: DataFrame):
+def _forest_search(sample: DataFrame, points: Sequence[dict] = FOREST_GRID):
     learner = models.forest_regressor(seed=SEED, label=LABEL)
     pipe = Pipeline(stages=[models.FeatureAssembler(excludeCols=NOT_FEATURES), learner])
 
@@ -101,7 +100,7 @@ def _forest_search(sample: DataFrame):
         return {learner.numTrees: p["n_trees"], learner.maxDepth: models.tree_depth(p["max_depth"]),
                 learner.minInstancesPerNode: models.min_instances(p["min_split"], 1)}
 
-    return grid_search(pipe, FOREST_GRID, to_params, sample, "fold", 5, r_squared(LABEL))
+    return grid_search(pipe, points, to_params, sample, "fold", 5, r_squared(LABEL))
 
 
 def grid_search_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +129,19 @@ def tuned_forest(spark: SparkSession, data_dir: str):
     """The tuned forest search for ``data_dir``, run once per application."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _TUNED:
-        _TUNED[key] = _forest_search(tuning_sample(spark, data_dir).cache())
+        frame = L.model_frame(spark, data_dir).cache()
+        feats = L.rent_features(L.fitted_rent_preprocessor(frame), frame)
+        _TUNED[key] = _forest_search(tuning_sample(feats).cache())
+        frame.unpersist()
     return _TUNED[key]
 
 
+def train_forest_search(prepared: DataFrame, points: Sequence[dict] = FOREST_GRID):
+    """The forest search on a sample of the train homes alone, so that the other splits measure it fairly."""
+    train = prepared.filter(F.col("split") == "train").drop("split")
+    return _forest_search(models.spread_for_training(tuning_sample(train), KEY), points)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of the tuned forest, ranked."""
     result = tuned_forest(spark, data_dir)
@@ -173,13 +181,8 @@ def regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
         val = model.transform(prepared.filter(F.col("split") == "validation"))
         scored.append(val.select(F.lit(name).alias("model"), KEY, "split", F.col(LABEL).alias("actual"),
                                  F.col("prediction").alias("predicted")))
-    tuned = tuned_forest(spark, data_dir)
-    # The tuned forest was fitted on features preprocessed with all homes that have a rent,
-    # so it is scored on features from that same fitted preprocessing.
-    pre_all = L.fitted_rent_preprocessor(L.model_frame(spark, data_dir).cache())
-    tuned_rows = pre_all.transform(data).select(KEY, "split", *[F.col(c).cast("double") for c in RENT_FEATURES],
-                                                LABEL)
-    tuned_scores = tuned.best_model.transform(tuned_rows).select(
+    tuned = train_forest_search(prepared)
+    tuned_scores = tuned.best_model.transform(prepared).select(
         F.lit("forest_tuned").alias("model"), KEY, "split", F.col(LABEL).alias("actual"),
         F.col("prediction").alias("predicted"))
     scored.append(tuned_scores)
