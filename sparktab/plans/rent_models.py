@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktab.functions.scalar import seeded_hash
+from sparktab.operators import clean as cleaning
 from sparktab.operators import evaluate, models, profile
 from sparktab.operators import split as splitting
 from sparktab.operators.clean import RENT_FEATURES
@@ -58,6 +59,59 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(models.coefficient_rows(fitted, RENT_FEATURES), "term string, coefficient double")
 
 
+def _utc_quarter(time: str) -> F.Column:
+    """First day of the UTC calendar quarter, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")), "quarter")
+
+
+def backtest_by_quarter(feed: DataFrame) -> DataFrame:
+    """Fit the linear rent model on the feed before each quarter; measure it on homes first seen in that quarter.
+
+    Quarters without a home to fit on or to predict have no row.  The quarters
+    are walked one after another; each one's fit and measures run on the cluster.
+    """
+    rows = feed.select(KEY, L.VERSION, *RENT_FEATURES, L.RENT_TARGET, _utc_quarter("received_at").alias("_quarter"))
+    rows = rows.filter(F.col("_quarter").isNotNull()).cache()
+    firsts = rows.groupBy(KEY).agg(F.min("_quarter").alias("_first"))
+    quarters = sorted(r["_quarter"] for r in rows.select("_quarter").distinct().collect())
+    assembler = models.FeatureAssembler(excludeCols=NOT_FEATURES)
+    report = []
+    for quarter in quarters:
+        known = _rented(rows.filter(F.col("_quarter") < F.lit(quarter))).cache()
+        new = _rented(rows.filter(F.col("_quarter") == F.lit(quarter))
+                      .join(firsts.filter(F.col("_first") == F.lit(quarter)), KEY, "left_semi"))
+        n_train = known.count()
+        if n_train:
+            pre = L.fitted_rent_preprocessor(known)
+            train = assembler.transform(L.rent_features(pre, known)).cache()
+            model = models.linear_regressor(label=LABEL).fit(train)
+            mean = train.agg(F.avg(LABEL)).first()[0]
+            scored = model.transform(assembler.transform(L.rent_features(pre, new))).select(
+                F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"), F.lit(mean).alias("mean"))
+            both = scored.select(F.inline(F.array(
+                F.struct(F.lit("model").alias("by"), "actual", "predicted"),
+                F.struct(F.lit("mean").alias("by"), "actual", F.col("mean").alias("predicted")))))
+            measured = {r["by"]: r for r in evaluate.regression_metrics(both, ["by"]).collect()}
+            if measured:
+                m = measured["model"]
+                report.append((quarter, n_train, m["n"], m["rmse"], m["r2"], m["mae"], measured["mean"]["rmse"]))
+            train.unpersist()
+        known.unpersist()
+    rows.unpersist()
+    return feed.sparkSession.createDataFrame(report, "quarter_start date, n_train bigint, n_test bigint, rmse double, "
+                                                     "r2 double, mae double, baseline_rmse double")
+
+
+def _rented(rows: DataFrame) -> DataFrame:
+    """Current homes of these rows whose log rent is known."""
+    return L.with_log_target(cleaning.rent_model_frame(rows)).filter(F.col(LABEL).isNotNull()).drop(LABEL)
+
+
+def rent_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the linear rent model would have predicted each quarter's new homes."""
+    return backtest_by_quarter(L.raw_listings(spark, data_dir))
+
+
 def _fit_candidate(data: DataFrame, learner) -> PipelineModel:
     return rent_pipeline(learner).fit(data.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()))
 

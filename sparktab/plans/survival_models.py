@@ -14,10 +14,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktab.operators import clean as cleaning
 from sparktab.operators import evaluate, models, preprocess
 from sparktab.operators import split as splitting
 from sparktab.operators.tuning import grid_search, positive_f1
 from sparktab.plans import passengers as P
+from sparktab.plans import uploads
 from sparktab.session import job_dir
 from sparktab.sources.csv_io import csv_sink
 from sparktab.sources.report import write_table
@@ -247,10 +249,27 @@ def classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the derived-feature logistic pipeline on labelled rows; predict every unlabelled passenger."""
-    clean = P.clean_manifest(spark, data_dir)
+    return _predict_unlabelled(spark, P.clean_manifest(spark, data_dir), job_dir(spark, "survival_scoring"))
+
+
+def survival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge uploads into the manifest, refit, and predict whoever has no label, beside the earlier prediction."""
+    folder = job_dir(spark, "survival_refresh")
+    typed_rows, rejected = uploads.parse_lines(uploads.raw_lines(spark, data_dir))
+    write_table(rejected, f"{folder}/quarantine")
+    merged = write_table(uploads.merge_uploads(P.raw_manifest(spark, data_dir), typed_rows), f"{folder}/manifest")
+    current = _predict_unlabelled(spark, cleaning.manifest_clean(merged), f"{folder}/current")
+    previous = _predict_unlabelled(spark, P.clean_manifest(spark, data_dir), f"{folder}/previous")
+    out = (current.join(merged.select(ID, "source"), ID)
+           .join(previous.select(ID, F.col("prediction").alias("previous")), ID, "left")
+           .select(ID, "source", "prediction", "previous"))
+    return write_table(out, f"{folder}/predictions")
+
+
+def _predict_unlabelled(spark: SparkSession, clean: DataFrame, folder: str) -> DataFrame:
+    """Fit on labelled passengers, save and reload the model, and write a prediction for each of the others."""
     pipe = survival_pipeline(models.PenalizedLogisticRegression(labelCol=TARGET), derived=True, drop_first=True)
     model = pipe.fit(model_input(P.labelled(clean), derived=True))
-    folder = job_dir(spark, "survival_scoring")
     model.save(f"{folder}/model")
     reloaded = PipelineModel.load(f"{folder}/model")
     unlabelled = model_input(clean.filter(F.col(TARGET).isNull()), derived=True)
