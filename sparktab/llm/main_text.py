@@ -43,25 +43,29 @@ HOLDERS = {"body", "div", "article", "section", "main", "table", "ul", "ol", "dl
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-#: Elements that never hold article text.
-FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+#: Elements that stand beside the article, and those that do so unless they wrap it.
+ASIDES = {"nav", "footer", "aside", "button", "select", "menu"}
+FURNITURE = ASIDES | {"form", "dialog", "head"}
 
-#: Words of class, id and role values that mark page furniture, adverts, notices and reader comments.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|sponsor|sponsored|promo|cookie|cookies|consent|gdpr|notice|"
-    r"nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|footer|masthead|share|social|related|recommended|newsletter|"
-    r"subscribe|popup|modal|comment|comments|disqus|replies|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Whole class, id and role names of page furniture, adverts, notices and reader comments; "related-work" is none of them.
+FURNITURE_NAMES = set("""
+    ad ads advert adverts advertisement ad-banner ad-container ad-slot banner sponsor sponsored promo cookie cookies
+    cookie-banner cookie-bar cookie-consent cookie-notice consent gdpr notice nav navbar navigation nav-menu main-menu
+    main-nav site-navigation menu breadcrumb breadcrumbs sidebar left-sidebar right-sidebar footer page-footer site-footer
+    masthead share share-buttons social social-links social-share related related-articles related-posts recommended
+    newsletter newsletter-signup subscribe popup modal comment comments comment-list comments-area comments-section disqus
+    disqus-thread replies search search-form complementary contentinfo""".split())
 
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
 class Element:
     """An element with the text and elements in it, in page order."""
 
-    __slots__ = ("chars", "density", "linked", "links", "name", "parent", "parts", "tags")
+    __slots__ = ("chars", "density", "furniture", "linked", "links", "name", "parent", "parts", "tags")
 
-    def __init__(self, name: str, parent: Element | None) -> None:
-        self.name, self.parent, self.parts = name, parent, []
+    def __init__(self, name: str, parent: Element | None, furniture: bool = False) -> None:
+        self.name, self.parent, self.parts, self.furniture = name, parent, [], furniture
 
 
 def _furniture(name: str, attributes: str, parent: Element) -> bool:
@@ -71,25 +75,21 @@ def _furniture(name: str, attributes: str, parent: Element) -> bool:
         while parent is not None and parent.name not in ("article", "main"):
             parent = parent.parent
         return parent is None
-    return bool(attributes) and name not in ("body", "html", "article", "main") and any(
-        FURNITURE_NAMES.search("".join(values)) for values in ATTRIBUTE.findall(attributes))
+    # The id of a heading says what its section is about.
+    return bool(attributes) and name not in ("article", "main") and name not in HEADINGS and any(
+        not FURNITURE_NAMES.isdisjoint("".join(values).lower().replace("_", "-").split())
+        for values in ATTRIBUTE.findall(attributes))
 
 
 def parse(html: str) -> list[Element]:
-    """Elements of the page without furniture, in page order; the first is the body.
+    """Elements of the page, in page order; the first is the body.
 
     Unclosed elements end with the one around them.  Stray end tags are ignored.
     """
-    here = Element("body", None)
-    elements, dropped, at = [here], None, 0
-
-    def leave(node: Element) -> None:
-        nonlocal here, dropped
-        while here is not node.parent:
-            dropped, here = (None if here is dropped else dropped), here.parent
-
+    here, at = Element("body", None), 0
+    elements = [here]
     for mark in MARKUP.finditer(html):
-        if mark.start() > at and dropped is None:
+        if mark.start() > at:
             here.parts.append(html[at:mark.start()])
         at, name = mark.end(), (mark[3] or "").lower()
         if not name or name in ("html", "body"):
@@ -99,23 +99,50 @@ def parse(html: str) -> list[Element]:
         while node.parent is not None and node.name not in ends and (mark[2] or node.name not in HOLDERS):
             node = node.parent
         if node.parent is not None and node.name in ends:
-            leave(node)
+            here = node.parent
         if mark[2]:
             continue
-        node, empty = Element(name, here), name in EMPTY or mark[4].endswith("/")
-        if dropped is None:
-            if not _furniture(name, mark[4], here):
-                here.parts.append(node)
-                elements.append(node)
-            elif not empty:
-                dropped = node
-        if not empty:
+        node = Element(name, here, _furniture(name, mark[4], here))
+        here.parts.append(node)
+        elements.append(node)
+        if name not in EMPTY and not mark[4].endswith("/"):
             here = node
-    if dropped is None:
-        here.parts.append(html[at:])
+    here.parts.append(html[at:])
     return elements
 
 
+def without_furniture(elements: list[Element]) -> list[Element]:
+    """Take furniture out of the page, and return the elements that stay.
+
+    Names can mislead, and a form may wrap a whole page.  So an element always
+    stays if it holds the main part or the longest article, and one that is no
+    furniture by its own tag also if it holds most of the text outside links,
+    of that part or else of the page.  Shorter articles do not count: teasers
+    and reader comments are often marked as articles, too.
+    """
+    plain, held = {}, set()
+    for node in reversed(elements):
+        plain[node] = 0 if node.name == "a" else sum(
+            len("".join(x.split())) if isinstance(x, str) else plain[x] for x in node.parts)
+    marked = [max(found, key=plain.get) for name in ("article", "main")
+              if (found := [x for x in elements if x.name == name and plain[x]])]
+    for node in marked:
+        while node is not None and node not in held:
+            held.add(node)
+            node = node.parent
+    most = plain[marked[-1] if marked else elements[0]] / 2
+    inside, stay = set(marked[-1:] or elements[:1]), {elements[0]}
+    for node in elements[1:]:
+        if node.parent in inside:
+            inside.add(node)
+        if node.parent in stay and (not node.furniture or node in held or (
+                node in inside and node.name not in ASIDES and plain[node] > most)):
+            stay.add(node)
+    for node in stay:
+        node.parts = [x for x in node.parts if isinstance(x, str) or x in stay]
+    return [x for x in elements if x in stay]
+
+
 def _measure(elements: list[Element]) -> None:
     """Characters, tags, the part of both in links, and the density of every element."""
     for node in reversed(elements):
@@ -151,7 +178,7 @@ def _blocks(parts: list) -> list[str]:
 
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, parted by one space."""
-    elements = parse(html or "")
+    elements = without_furniture(parse(html or ""))
     _measure(elements)
     best = max(elements, key=lambda x: (sum(y.density for y in x.parts if isinstance(y, Element)), x.chars))
     path = [best]

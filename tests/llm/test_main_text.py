@@ -23,6 +23,19 @@ def test_density_finds_an_unmarked_article():
                                "A second one, which is just as long as the first paragraph was.")
 
 
+def test_names_that_only_resemble_furniture_drop_nothing():
+    """The pages are made up for the test."""
+    article = ('<article><h1>Title</h1><p>Some text.</p><section id="related-work"><p>Earlier work.</p></section>'
+               '<h2 id="social-impact">Impact</h2><p data-id="search">More text.</p></article>')
+    text = "Title Some text. Earlier work. Impact More text."
+    for wrapper in ('div class="site no-sidebar"', 'div class="menu"', 'form id="page"', "div role=search"):
+        name = wrapper.split()[0]
+        assert main_text(f"<nav>Home</nav><{wrapper}>{article}</{name}><footer>Long legal words. {text}</footer>") == text
+        assert main_text(f"<{wrapper}><p>First words.</p><p>Last words.</p></{name}>") == "First words. Last words."
+    comments = '<div id="comments"><article>A comment.</article></div><div class="wide ad">Buy</div>'
+    assert main_text(f"<main>{article}{comments}</main>") == text
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "only text &amp; more", "<p>a<p>b<br>c", "<div>" * 3000 + "deep", "<!-- open", "<p>x</p></p></div>y"]
     out = extract(docs(spark, list(enumerate(pages)), "page_id long, html string"), keep=["page_id"]).collect()
