@@ -4,9 +4,11 @@ A page becomes a tree of elements.  Every element has a density: its
 characters per tag, lowered by the share that stands in links.  Running text
 is dense, and menus and teasers are not.  The element whose children have the
 largest sum of densities holds the article.  The lowest density on the path
-from there up to the page's body is the threshold: headings, and neighbours of
-the path that reach it, belong to the article too.  If the page itself marks
-the place as an article or as its main part, that element is taken whole.
+from there up to the page's body is the threshold: neighbours of the path that
+stay below it and consist mostly of links are menus and teasers.  Everything
+else beside the path belongs to the article too, bare text and short blocks
+included.  If the page itself marks the place as its main part or as an
+article, that element is taken whole.
 """
 
 from __future__ import annotations
@@ -182,17 +184,15 @@ def main_text(html: str | None) -> str:
     _measure(elements)
     best = max(elements, key=lambda x: (sum(y.density for y in x.parts if isinstance(y, Element)), x.chars))
     path = [best]
-    while path[-1].parent is not None and path[-1].name not in ("article", "main"):
+    while path[-1].parent is not None:
         path.append(path[-1].parent)
-    threshold, parts = min(x.density for x in path), [best]
-    if path[-1].parent is not None:
-        path, parts = path[-1:], path[-1:]
-    for node, parent in zip(path, path[1:]):
-        at = next(i for i, x in enumerate(parent.parts) if x is node)
-        joins = [isinstance(x, Element) and (x.density >= threshold or x.name in HEADINGS) for x in parent.parts]
-        parts = ([x for x, j in zip(parent.parts[:at], joins) if j] + parts
-                 + [x for x, j in zip(parent.parts[at + 1:], joins[at + 1:]) if j])
-    return " ".join(filter(None, (" ".join(unescape(block).split()) for block in _blocks(parts))))
+    marked = [x for name in ("article", "main") for x in path if x.name == name]
+    threshold = min(x.density for x in path)
+    for node, parent in [] if marked else zip(path, path[1:]):
+        parent.parts = [x for x in parent.parts if x is node or isinstance(x, str) or x.name in HEADINGS
+                        or x.density >= threshold or 2 * x.linked <= x.chars]
+    whole = marked[-1] if marked else path[-1]
+    return " ".join(filter(None, (" ".join(unescape(block).split()) for block in _blocks([whole]))))
 
 
 def extract(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -36,6 +36,18 @@ def test_names_that_only_resemble_furniture_drop_nothing():
     assert main_text(f"<main>{article}{comments}</main>") == text
 
 
+def test_text_beside_the_densest_element_stays():
+    """The pages are made up for the test."""
+    menu = "<div>" + "".join(f"<a href=/{i}>Headline {i}</a> " for i in range(9)) + "</div>"
+    inner = "<div><p>A first paragraph of the article.</p><p>A second paragraph of the article.</p></div>"
+    text = "A first paragraph of the article. A second paragraph of the article."
+    assert main_text(f"<div>Intro.{inner}End.</div>") == f"Intro. {text} End."
+    assert main_text(f"{menu}<div><p>Hi.</p>{inner}<div><p>By <a href=x>me</a>, today.</p></div></div>") == (
+        f"Hi. {text} By me, today.")
+    assert main_text(f"{menu}<main><h1>Title</h1><article>{inner}</article><section>More.</section></main>") == (
+        f"Title {text} More.")
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "only text &amp; more", "<p>a<p>b<br>c", "<div>" * 3000 + "deep", "<!-- open", "<p>x</p></p></div>y"]
     out = extract(docs(spark, list(enumerate(pages)), "page_id long, html string"), keep=["page_id"]).collect()
