@@ -22,17 +22,21 @@ from pyspark.sql import DataFrame
 
 from sparktab.llm.texts import add_columns
 
-#: A comment, declaration or tag, or an element whose content is no markup.
+#: A comment, declaration or tag, or an element whose content is no markup.  An svg element may close itself, and one
+#: that is never closed ends at the next block of the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<!/)>.*?"
+    r"(?:</svg\s*>|(?=</?(?:article|body|div|h[1-6]|main|ol|p|section|table|ul)\b)|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
 
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
+          "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "svg", "time", "tt", "u", "var", "wbr",
+          "img"}
 
 #: Opening one of these ends an open element of the same group, up to the nearest element that contains such groups.
 ENDS = {**dict.fromkeys(["address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",

@@ -48,6 +48,13 @@ def test_text_beside_the_densest_element_stays():
         f"Title {text} More.")
 
 
+def test_icons_hide_no_text():
+    """The page is made up for the test."""
+    for icon in ('<svg class="icon"/>', "<svg aria-label='a > b' />", "<svg><title>Icon</title><text>x</text></svg>",
+                 '<svg viewBox="0 0 1 1"><path d="M0 0">'):
+        assert main_text(f"<div>{icon}</div><article><p>Some text.</p>{icon}<p>More.</p></article>") == "Some text. More."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "only text &amp; more", "<p>a<p>b<br>c", "<div>" * 3000 + "deep", "<!-- open", "<p>x</p></p></div>y"]
     out = extract(docs(spark, list(enumerate(pages)), "page_id long, html string"), keep=["page_id"]).collect()
