@@ -33,11 +33,12 @@ KINDS = 155
 
 
 class Classifier(NamedTuple):
-    """Known n-grams, and the weight of each for every language."""
+    """Known n-grams, and for every language the weight of each and whether the language's landmarks use it."""
 
     languages: list[str]
     grams: np.ndarray
     weights: np.ndarray
+    used: np.ndarray
 
 
 def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -59,14 +60,22 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     return codes, np.repeat(np.arange(len(texts)), np.diff(offsets)), np.diff(plain) > 0
 
 
-def _presence(texts: pa.Array, column_of: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """0/1 matrix of texts and known n-grams, and which rows have a-z; unknown n-grams share a last, dropped column."""
-    codes, rows, plain = _grams(texts)
-    present = np.zeros((len(texts), width + 1), np.float32)
+def _unknown(codes: list[np.ndarray], rows: np.ndarray, column_of: np.ndarray, width: int, n: int) -> np.ndarray:
+    """How many different n-grams of each text are not known."""
+    pairs = []
+    for code in codes:
+        new = np.flatnonzero((column_of[code] == width) & (code > 0))
+        pairs.append(rows[new] * (1 << 32) + code[new])
+    return np.bincount(np.unique(np.concatenate(pairs)) >> 32, minlength=n)
+
+
+def _presence(codes: list[np.ndarray], rows: np.ndarray, column_of: np.ndarray, width: int, n: int) -> np.ndarray:
+    """0/1 matrix of ``n`` texts and known n-grams; unknown n-grams share a last, dropped column."""
+    present = np.zeros((n, width + 1), np.float32)
     cells, base = present.reshape(-1), rows * (width + 1)
     for code in codes:
         cells[base + column_of[code]] = 1
-    return present[:, :width], plain
+    return present[:, :width]
 
 
 def _columns(grams: np.ndarray) -> np.ndarray:
@@ -97,7 +106,7 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang", per_label: int
     rows = sorted(sample(docs, text, label, per_label, longest).collect())
     languages = sorted({r.label for r in rows})
     if not rows:
-        return Classifier([], np.empty(0, np.int64), np.empty((0, 0), np.float32))
+        return Classifier([], np.empty(0, np.int64), np.empty((0, 0), np.float32), np.empty((0, 0), np.float32))
     rank, marks = {}, []
     for i, r in enumerate(rows):
         rank[r.label] = rank.get(r.label, 0) + 1
@@ -107,27 +116,49 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang", per_label: int
     pairs = np.unique(np.concatenate([where * (1 << 32) + code for code in codes]))
     grams = np.unique(pairs % (1 << 32))
     grams = grams[grams > 0]
-    present, _ = _presence(pa.array([r.text for r in rows], pa.string()), _columns(grams), len(grams))
+    codes, where, _ = _grams(pa.array([r.text for r in rows], pa.string()))
+    present = _presence(codes, where, _columns(grams), len(grams), len(rows))
     present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
     landmarks = present[marks]
     near, among = (present @ landmarks.T).astype(np.float64), (landmarks @ landmarks.T).astype(np.float64)
-    wanted = np.where(np.array([r.label for r in rows])[:, None] == np.array(languages), 1.0, -1.0)
+    labelled = np.array([r.label for r in rows])[:, None] == np.array(languages)
+    wanted = np.where(labelled, 1.0, -1.0)
     solved = np.linalg.solve(near.T @ near + ridge * (among + np.eye(len(marks))), near.T @ wanted)
-    return Classifier(languages, grams, (landmarks.T @ solved).astype(np.float32))
+    used = (landmarks.T @ labelled[marks].astype(np.float32) > 0).astype(np.float32)
+    return Classifier(languages, grams, (landmarks.T @ solved).astype(np.float32), used)
 
 
-def _predict(model: Classifier, column_of: np.ndarray, texts: pa.Array) -> list:
-    present, lettered = _presence(texts, column_of, len(model.grams))
+def _predict(model: Classifier, column_of: np.ndarray, texts: pa.Array, familiar: bool = False) -> list:
+    """Language and score of each text, and if wanted the share of its n-grams that the language's landmarks use."""
+    n, width = len(texts), len(model.grams)
+    codes, rows, lettered = _grams(texts)
     for i in np.flatnonzero(~lettered).tolist():
         lettered[i] = any(c.isalpha() for c in texts[i].as_py() or "")
     if not model.languages:
-        return [pa.array([UNDETERMINED] * len(texts)), pa.array(np.zeros(len(texts)))]
-    margin = (present @ model.weights) / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+        return [pa.array([UNDETERMINED] * n), *[pa.array(np.zeros(n))] * (1 + familiar)]
+    present = _presence(codes, rows, column_of, width, n)
+    sizes = present.sum(axis=1)
+    margin = (present @ model.weights) / np.sqrt(np.maximum(sizes, 1))[:, None]
     best = margin.argmax(axis=1)
-    score = np.clip((margin[np.arange(len(best)), best] + 1) / 2, 0, 1).astype(np.float64)
+    score = np.clip((margin[np.arange(n), best] + 1) / 2, 0, 1).astype(np.float64)
     names = np.array(model.languages, dtype=object)[best]
     names[~lettered] = UNDETERMINED
-    return [pa.array(names, pa.string()), pa.array(np.where(lettered, score, 0.0))]
+    found = [pa.array(names, pa.string()), pa.array(np.where(lettered, score, 0.0))]
+    if familiar:
+        shared = (present @ model.used)[np.arange(n), best].astype(np.float64)
+        found.append(pa.array(shared / np.maximum(sizes + _unknown(codes, rows, column_of, width, n), 1)))
+    return found
+
+
+def _add_predictions(docs: DataFrame, model: Classifier, text: str, keep: list[str] | None, familiar: bool) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        column_of = _columns(shared.value.grams)
+        return lambda column: _predict(shared.value, column_of, column, familiar)
+
+    fields = "lang_pred string, score double" + ", familiar double" * familiar
+    return add_columns(docs, text, fields, start, keep, PORTION)
 
 
 def identify(docs: DataFrame, model: Classifier, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -136,23 +167,18 @@ def identify(docs: DataFrame, model: Classifier, text: str = "text", keep: list[
     A score above a half means that the language's own regression claims the
     text.  NULL and texts without letters are ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start():
-        column_of = _columns(shared.value.grams)
-        return lambda column: _predict(shared.value, column_of, column)
-
-    return add_columns(docs, text, "lang_pred string, score double", start, keep, PORTION)
+    return _add_predictions(docs, model, text, keep, False)
 
 
-def drop_undetermined(docs: DataFrame, model: Classifier, text: str = "text", least_score: float = 0.25) -> DataFrame:
+def drop_undetermined(docs: DataFrame, model: Classifier, text: str = "text", least_familiar: float = 0.5) -> DataFrame:
     """Keep documents that are in one of the learned languages; the columns stay as they are.
 
-    A text goes if it has no letters, or if even the best regression scores it
-    below ``least_score``.
+    A text goes if it has no letters, or if the landmarks of its best language
+    use less than ``least_familiar`` of its different n-grams.  The score cannot
+    tell: one language always fits best, also where all are strange.
     """
-    taken = [c for c in docs.columns if c.lower() in ("lang_pred", "score")]
+    taken = [c for c in docs.columns if c.lower() in ("lang_pred", "score", "familiar")]
     spare = {c: f"_{c}" for c in taken}
-    found = identify(docs.withColumnsRenamed(spare), model, spare.get(text, text))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
+    found = _add_predictions(docs.withColumnsRenamed(spare), model, spare.get(text, text), None, True)
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= least_familiar))
     return kept.select(*(F.col(spare.get(c, c)).alias(c) for c in docs.columns))

@@ -25,7 +25,19 @@ def test_odd_texts_and_clashing_columns(spark):
     assert found.columns == ["doc_id", "text", "lang_pred", "score"]
     kept = drop_undetermined(df, model)
     assert kept.columns == df.columns
-    assert {1, 2} <= {r.doc_id for r in kept.collect() if r.Score == 5.0} <= {1, 2, 6}
+    assert [(r.doc_id, r.Score) for r in kept.collect()] == [(1, 5.0), (2, 5.0)]
+
+
+def test_only_texts_in_unlearned_languages_go(spark, sf_small):
+    rows = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang").where("length(text) > 0")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit(rows.where(~held_out))
+    strange = docs(spark, [(-1, "Все люди рождаются свободными и равными в своём достоинстве и правах.", None),
+                           (-2, "すべての人間は、生まれながらにして自由である。", None),
+                           (-3, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", None)],
+                   "doc_id long, text string, lang string")
+    kept = drop_undetermined(rows.where(held_out).union(strange), model)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in rows.where(held_out).collect())
 
 
 def test_without_labels_nothing_is_determined(spark):
