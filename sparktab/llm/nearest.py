@@ -8,8 +8,9 @@ do, all windows grow by a constant factor (virtual rehashing) and are counted
 again.
 
 The nearest vectors are those with the largest inner product.  An extra
-component gives all vectors the same length, so a large inner product means a
-small distance.
+component gives all vectors of a shard the same length, so a large inner
+product means a small distance.  A shard holds vectors of similar length:
+otherwise the extra component of a few long ones would outweigh all others.
 """
 
 from __future__ import annotations
@@ -57,32 +58,39 @@ def usable(vectors: DataFrame, vector: str, row_id: str) -> DataFrame:
     return rows.where(F.size("v") == (sizes.n if sizes else 0))
 
 
-def build_index(rows: DataFrame) -> tuple[DataFrame, float]:
-    """One row per shard with its ids, vectors, sorted projections and each vector's place in them; the largest length."""
+def build_index(rows: DataFrame) -> DataFrame:
+    """One row per shard: ids, vectors, the largest length, sorted projections and each vector's place in them.
+
+    Lengths in a shard differ by a factor of two at most.
+    """
     ensure_checkpoint_dir(rows.sparkSession)
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    count, longest = rows.agg(F.count("*"), F.max(length)).first()
+    rows = rows.withColumn("band", F.coalesce(F.rint(F.log2(length)), F.lit(float("-inf"))))
+    bands = rows.groupBy("band").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
 
     def shard(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         vectors = table.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
+        squares = (vectors ** 2).sum(axis=1)
+        rest = np.sqrt(squares.max() - squares)
         projected = _directions(vectors.shape[1] + 1) @ np.column_stack([vectors, rest]).T
         order = np.argsort(projected, axis=1)
         places = np.empty(order.shape, np.uint16)
         np.put_along_axis(places, order, np.arange(len(ids), dtype=np.uint16)[None], axis=1)
         values = np.take_along_axis(projected, order, axis=1)
-        return pa.table({"ids": [ids.tobytes()], "vectors": [vectors.tobytes()],
+        return pa.table({"ids": [ids.tobytes()], "vectors": [vectors.tobytes()], "longest": [np.sqrt(squares.max())],
                          "projections": [values.tobytes()], "places": [places.tobytes()]})
 
-    shards = max(1, -(-count // SHARD_ROWS))
-    return (rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard")
-            .applyInArrow(shard, "ids binary, vectors binary, projections binary, places binary").checkpoint(),
-            longest or 0.0)
+    placed = rows.join(F.broadcast(bands), "band").select(
+        "id", "v", "band", F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard"))
+    return placed.groupBy("band", "shard").applyInArrow(
+        shard, "ids binary, vectors binary, longest double, projections binary, places binary").checkpoint()
 
 
 def _candidates(values: np.ndarray, places: np.ndarray, queries: np.ndarray, wanted: int) -> np.ndarray:
     """Which vectors of a shard (columns) collide often enough with each query (rows)."""
+    if wanted == places.shape[1]:
+        return np.ones((len(queries), wanted), bool)
     chosen = np.zeros((len(queries), places.shape[1]), bool)
     spread = (values ** 2).mean() - 2 * (queries * values.mean(axis=1)).mean(axis=1) + (queries ** 2).mean(axis=1)
     width, left = WIDTH * np.sqrt(np.maximum(spread, 1e-12)), np.arange(len(queries))
@@ -103,7 +111,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return scores[order], ids[order]
 
 
-def nearest(queries: DataFrame, index: DataFrame, longest: float, k: int) -> DataFrame:
+def nearest(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest indexed vectors of each query: query_id, rank (from 1), vec_id, score.
 
     ``queries`` has the columns id and v.  The queries are a stated set: they
@@ -117,8 +125,7 @@ def nearest(queries: DataFrame, index: DataFrame, longest: float, k: int) -> Dat
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             query_ids, vectors = shared.value
             lengths = np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
-            projected = np.column_stack([vectors * (longest / lengths), np.zeros(len(vectors))]) @ _directions(
-                vectors.shape[1] + 1).T
+            projected = (vectors / lengths) @ _directions(vectors.shape[1] + 1)[:, :-1].T
             best = [(np.empty(0), np.empty(0, np.int64))] * len(vectors)
             for batch in batches:
                 for row in batch.to_pylist():
@@ -128,7 +135,7 @@ def nearest(queries: DataFrame, index: DataFrame, longest: float, k: int) -> Dat
                     places = np.frombuffer(row["places"], np.uint16).reshape(DIRECTIONS, -1)
                     wanted = min(len(ids), SPARE * k + int(COMPARED * len(ids)))
                     for at in range(0, len(vectors), BATCH):
-                        chosen = _candidates(values, places, projected[at:at + BATCH], wanted)
+                        chosen = _candidates(values, places, projected[at:at + BATCH] * row["longest"], wanted)
                         for i, near in enumerate(chosen, at):
                             near = np.flatnonzero(near & (ids != query_ids[i]))
                             scores = (rows[near] * vectors[i]).sum(axis=1)

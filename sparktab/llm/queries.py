@@ -69,8 +69,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, among all others."""
     rows = nearest.usable(read_table(spark, data_dir, "embeddings"), "embedding", "vec_id")
-    index, longest = nearest.build_index(rows)
-    return nearest.nearest(rows.where("id % 20 = 0"), index, longest, NEIGHBOURS)
+    return nearest.nearest(rows.where("id % 20 = 0"), nearest.build_index(rows), NEIGHBOURS)
 
 
 def held_out() -> Column:

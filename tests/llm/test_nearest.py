@@ -8,8 +8,7 @@ NAN, INF = float("nan"), float("inf")
 
 def search(df, k, queries="id % 20 = 0"):
     rows = usable(df, "v", "id")
-    index, longest = build_index(rows)
-    return nearest(rows.where(queries), index, longest, k).collect()
+    return nearest(rows.where(queries), build_index(rows), k).collect()
 
 
 def recall(spark, vectors, k=20):
@@ -31,6 +30,14 @@ def test_recall(spark):
     assert recall(spark, vectors * random.uniform(0.5, 1.5, (3000, 1))) >= 0.9
 
 
+def test_recall_beside_a_few_long_vectors(spark):
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7::500] *= 10
+    assert recall(spark, vectors) >= 0.9
+
+
 def test_equal_vectors_are_ordered_by_id(spark):
     df = spark.createDataFrame([(i, [1.0, 2.0, 3.0]) for i in range(30, -1, -1)], "id long, v array<double>")
     found = sorted((r.query_id, r["rank"], r.vec_id) for r in search(df, 5))
