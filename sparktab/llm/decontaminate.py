@@ -43,14 +43,14 @@ class Suffixes(NamedTuple):
     starts: np.ndarray
     widths: np.ndarray
     items: np.ndarray
-    names: list[str]
+    names: list[str | None]
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list[str], list[str]]]:
-    """Ids and texts of the benchmark in blocks of bounded size; rows without id or text have no part."""
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list[str | None], list[str]]]:
+    """Ids and texts of the benchmark in blocks of bounded size; rows without text have no part."""
     names, texts, size = [], [], 0
-    columns = [F.col(f"c{position(benchmark, c)}").cast("string") for c in (item, text)]
-    rows = benchmark.toDF(*(f"c{i}" for i in range(len(benchmark.columns)))).select(*columns).dropna().distinct()
+    columns = [F.col(f"c{position(benchmark, c)}").cast("string").alias(name) for c, name in ((item, "id"), (text, "text"))]
+    rows = benchmark.toDF(*(f"c{i}" for i in range(len(benchmark.columns)))).select(*columns).dropna(subset="text").distinct()
     for name, body in rows.toLocalIterator():
         names.append(name)
         texts.append(body)
@@ -137,7 +137,8 @@ def _search(tests: Suffixes, texts: pa.Array) -> list:
         at, test = places[order[_expand(first, found)]], np.repeat(np.arange(len(found)), found)
         width, item = tests.widths[test], tests.items[test]
         for row, name in np.unique(np.stack([row_of[at], item], axis=1), axis=0).tolist():
-            items[row].append(tests.names[name])
+            if tests.names[name] is not None:
+                items[row].append(tests.names[name])
         # Windows that follow each other in text and item make one longer match.
         along = at - tests.starts[test]
         by = np.lexsort((at, along, item))
@@ -162,7 +163,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
 
     A match is a run of at least ``window`` consecutive words of an item, or a
     whole item that is shorter.  New columns: ``n_words``; ``n_hit``, the words
-    inside any match; ``items``, the sorted ids of the items found; the length
+    inside any match; ``items``, the sorted ids of the items found that have one; the length
     ``longest_match`` and first word ``longest_start`` (NULL without a match)
     of the longest one.  NULL and empty texts have no words and no matches; an
     empty benchmark matches nothing.  The benchmark is searched in blocks of

@@ -13,12 +13,12 @@ def brute_force(text, items, window=13):
     """n_words, n_hit, items and longest match by comparing every window with every place."""
     w, hit, found = words(text), set(), set()
     for name, body in items:
-        item = words(body) if name is not None else []
+        item = words(body)
         size = min(len(item), window)
         windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)} if item else set()
         places = [j for j in range(len(w) - size + 1) if tuple(w[j:j + size]) in windows] if windows else []
         hit |= {k for j in places for k in range(j, j + size)}
-        found |= {name} if places else set()
+        found |= {name} if places and name is not None else set()
     return len(w), len(hit), sorted(found)
 
 
@@ -37,10 +37,11 @@ def compare(spark, texts, items):
 def test_matches_equal_brute_force(spark):
     passage = ITEMS[0][1]
     texts = TEXTS + [(20, f"Before. {passage.upper()}! After a SHORT, item."), (21, passage[8:90]), (22, passage[:40]),
-                     (23, f"{passage} {passage}")]
+                     (23, f"{passage} {passage}"), (24, "Here is an item without id.")]
     out = {r.doc_id: r for r in compare(spark, texts, ITEMS)}
     assert (out[20].longest_match, out[20].longest_start) == (15, 1)
     assert out[22].longest_match == 0 and out[22].longest_start is None
+    assert (out[24].n_hit, out[24]["items"]) == (4, [])
 
 
 def test_random_texts_of_few_words(spark):
