@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.llm import (
-    decontaminate, language, licences, main_text, nearest, piece_counts, pieces, shards, simhash, warc)
+    bit_planes, chunk_terms, decontaminate, language, licences, main_text, minhash, nearest, piece_counts, pieces, shards,
+    simhash, warc)
 from sparktab.session import job_dir
 from sparktab.sources.tables import read_table
 
 SHARDS = 24
 NEIGHBOURS = 20
+CLUSTERS, ROUNDS = 40, 5
 
 
 def piece_model() -> str:
@@ -97,3 +99,28 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = warc.write_index(warc.write_archives(pages, folder), folder)
     return warc.lookup(pages.select("url"), parts, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their wording, and the terms that mark each source."""
+    return chunk_terms.divergence(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding after five rounds with 40 centroids, and how tight the clusters are."""
+    found, centroids = bit_planes.cluster(read_table(spark, data_dir, "embeddings"), CLUSTERS, ROUNDS, keep=["vec_id"])
+    found = found.checkpoint()
+    total = F.sum(F.col("distance").cast("decimal(20,0)")).cast("long")
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())],
+                                    "cluster int, components string")
+    clusters = (found.groupBy("cluster").agg(total.alias("cluster_inertia")).join(digests, "cluster")
+                .crossJoin(found.agg(total.alias("inertia"))))
+    # One row for each of the 40 clusters.
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles; the first of each group is kept."""
+    found = minhash.near_groups(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
