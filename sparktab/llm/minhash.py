@@ -10,8 +10,10 @@ one hash function for each bin, but a long text needs only a few rounds.
 
 Bins are joined into bands, and sets that agree in a whole band are candidates.
 The members of a band's bucket are first compared with one of them.  Only
-members that stay in different groups after that are compared with each other,
-so a large family of near copies costs one comparison for each member.
+members that stay in different groups after that are compared with each other:
+all of them in small buckets, and in crowded ones those that share one of their
+rarest shingles.  So the work grows with the size of a family of near copies,
+not with its square.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from sparktab.session import ensure_checkpoint_dir
 BAND = 5
 #: Chance that two sets just similar enough share no band.
 MISS = 1e-8
+#: Members of a bucket up to which all their pairs may be compared.
+CROWD = 16
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,29 +133,51 @@ def _fits(x: str, y: str, percent: int) -> Column:
     return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that can be similar enough, by their rarest shingles.
+
+    ``members`` has the node and the ``root`` of its group.  With the shingles
+    of every set ordered from rare to frequent, the first one that two similar
+    sets share stands near the beginning of both, for what comes before it is
+    not shared.  So only the beginnings are matched, and both positions must
+    leave enough shingles.  Edits give a copy rare shingles of its own, which
+    push back those of its family.  No similar pair is lost.
+    """
+    tokens = members.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle"))
+    common = tokens.groupBy("shingle").count()
+    ordered = (tokens.join(common, "shingle").groupBy("node", "root")
+               .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all")).withColumn("n", F.size("all")))
+    begin = F.slice("all", F.lit(1), F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)
+    heads = (ordered.select("node", "root", "n", F.posexplode(begin).alias("before", "x")).where("x.count > 1")
+             .select("node", "root", "n", (F.col("n") - F.col("before")).alias("left"), F.col("x.shingle").alias("shingle")).checkpoint())
+    x, y = heads.alias("x"), heads.alias("y")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+                   & (F.col("x.root") != F.col("y.root")) & enough)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int, crowd: int) -> DataFrame:
     """Links that connect all similar sets; ``members`` has the node, its set size ``n`` and a band ``key``."""
     buckets = members.groupBy("key").agg(F.min(F.struct("node", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    held = members.join(buckets, "key").select("key", "node", "n", "first", "size")
-    pairs = (held.where((F.col("node") > F.col("first.node")) & _fits("n", "first.n", percent))
-             .select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct())
+    held = members.join(buckets, "key").where(F.col("node") > F.col("first.node"))
+    pairs = held.where(_fits("n", "first.n", percent)).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
     links = _similar(pairs, sets, percent).checkpoint()
     # What is left: members of one bucket in different groups, neither of them the first member.
-    roots = components(links)
-    open_ = (held.where((F.col("size") > 2) & (F.col("node") > F.col("first.node"))).select("key", "node", "n")
-             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    groups = open_.groupBy("key", "root").agg(F.count("*").alias("size"))
-    largest = groups.groupBy("key").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
-    mixed = open_.join(largest.where("groups > 1"), "key").checkpoint()
-    x, y = mixed.where("root <> main").alias("x"), mixed.alias("y")
-    apart = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & apart & _fits("x.n", "y.n", percent))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    return links.union(_similar(rest, sets, percent))
+    others = (held.where("size > 2").select("key", "node", "n", "size").join(components(links), "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    mixed = others.join(others.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"), "key")
+    mixed = mixed.select("key", "node", "n", "root", "size").checkpoint()
+    x, y = (mixed.where(F.col("size") <= crowd).alias(name) for name in "xy")
+    few = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
+                  & (F.col("x.root") != F.col("y.root")) & _fits("x.n", "y.n", percent))
+           .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    many = _pairs_by_rare_shingles(mixed.where(F.col("size") > crowd).select("node", "root").distinct(), sets, percent)
+    return links.union(_similar(few.union(many).distinct(), sets, percent))
 
 
 def near_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", shingle_words: int = 5, percent: int = 85,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, crowd: int = CROWD) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 
     Two documents are linked if the shingles that they share make up at least
@@ -159,7 +185,8 @@ def near_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", shi
     parted by white space; a text with fewer words than a shingle has one
     shingle of all its words.  Texts without words have no shingles and no
     links, nor have rows without an id.  Equal sets count once, however many
-    documents share them.
+    documents share them.  ``crowd`` decides only which of two exact ways finds
+    the last links of a bucket.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     row_id, text = docs.columns[position(docs, row_id)], docs.columns[position(docs, text)]
@@ -183,7 +210,7 @@ def near_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", shi
 
     sets = (add_columns(texts, "_text", "_set binary, shingles array<long>", lambda: whole, ["node", "_known"])
             .where("_set = _known").select("node", "shingles").checkpoint())
-    roots = components(_links(members, sets, percent)).join(nodes.select("node", "_first"), "node")
+    roots = components(_links(members, sets, percent, crowd)).join(nodes.select("node", "_first"), "node")
     least = roots.groupBy("root").agg(F.min("_first").alias("component_id"))
     known = (nodes.select("node", "_set", "_first").join(roots.select("node", "root").join(least, "root"), "node", "left")
              .select("_set", F.coalesce("component_id", "_first").alias("component_id")))

@@ -47,8 +47,8 @@ def test_groups_equal_all_pairs(spark):
                 words[random.randrange(len(words))] = random.choice(vocabulary)
             rows.append((len(rows) * 7 % 1009, " ".join(words)))
     table = docs(spark, [(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
-    for percent in (85, 95):
-        found = minhash.near_groups(table, percent=percent, keep=["doc_id"])
+    for percent, crowd in ((85, 16), (85, 2), (95, 2)):
+        found = minhash.near_groups(table, percent=percent, keep=["doc_id"], crowd=crowd)
         assert {tuple(r) for r in found.collect()} == plain_groups(rows, percent)
 
 
