@@ -14,16 +14,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 MAX_TREE_DEPTH = 30
@@ -157,10 +161,65 @@ def boosting_classifier(n_trees: int = 100, max_depth: int = 3, learning_rate: f
                          lossType="logistic", seed=seed, maxBins=max_bins, maxMemoryInMB=tree_memory_mb())
 
 
-def linear_regressor(label: str = "label") -> LinearRegression:
-    """Ordinary least squares with an intercept (normal equations, no penalty)."""
-    return LinearRegression(labelCol=label, regParam=0.0, elasticNetParam=0.0, solver="normal",
-                            fitIntercept=True, standardization=False)
+class LeastSquaresModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the prediction of a linear model to rows."""
+
+    intercept_ = Param(Params._dummy(), "intercept_", "constant term", typeConverter=TypeConverters.toFloat)
+    weights = Param(Params._dummy(), "weights", "one coefficient per feature", typeConverter=TypeConverters.toListFloat)
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault(self.intercept_)
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return DenseVector(self.getOrDefault(self.weights))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        terms = F.zip_with(vector_to_array(self.getFeaturesCol()), F.array(*map(F.lit, self.getOrDefault(self.weights))),
+                           lambda x, w: x * w)
+        return df.withColumn(self.getPredictionCol(), F.aggregate(terms, F.lit(self.intercept), lambda a, t: a + t))
+
+
+class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Ordinary least squares with an intercept; the smallest coefficients if several fit equally well.
+
+    One aggregation collects the products of every two columns, a small matrix
+    for any number of rows.  Its pseudo-inverse gives the solution of minimum
+    norm, also for collinear columns or fewer rows than features.  Meant for
+    up to some hundred features.
+    """
+
+    #: Directions with less than this share of the largest squared length count as collinear.
+    CUT = 1e-12
+
+    @keyword_only
+    def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction"):
+        super().__init__()
+        self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> LeastSquaresModel:
+        first = df.select(self.getFeaturesCol()).first()
+        if first is None:
+            raise ValueError("no rows to fit")
+        size = len(first[0]) + 1
+        rows = df.select(F.concat(F.array(F.lit(1.0)), vector_to_array(self.getFeaturesCol())).alias("x"),
+                         F.col(self.getLabelCol()).cast("double").alias("y"))
+        upper = [(i, j) for i in range(size) for j in range(i, size)]
+        sums = rows.agg(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in upper),
+                        *(F.sum(F.col("x")[i] * F.col("y")) for i in range(size))).first()
+        products = np.zeros((size, size))
+        for (i, j), total in zip(upper, sums):
+            products[i, j] = products[j, i] = total
+        solved = np.linalg.pinv(products, rcond=self.CUT, hermitian=True) @ np.array(sums[len(upper):], float)
+        model = LeastSquaresModel()._resetUid(self.uid)
+        return self._copyValues(model)._set(intercept_=float(solved[0]), weights=solved[1:].tolist())
+
+
+def linear_regressor(label: str = "label") -> LeastSquares:
+    """Ordinary least squares with an intercept and no penalty."""
+    return LeastSquares(labelCol=label)
 
 
 def forest_regressor(n_trees: int = 100, max_depth: int | None = None, min_split: int = 2, seed: int = 42,

@@ -154,7 +154,7 @@ def _forest_search(sample: DataFrame, points: Sequence[dict] = FOREST_GRID):
         return {learner.numTrees: p["n_trees"], learner.maxDepth: models.tree_depth(p["max_depth"]),
                 learner.minInstancesPerNode: models.min_instances(p["min_split"], 1)}
 
-    return grid_search(pipe, points, to_params, sample, "fold", 5, r_squared(LABEL))
+    return grid_search(pipe, points, to_params, sample, KEY, "fold", 5, r_squared(LABEL))
 
 
 def grid_search_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,24 +176,19 @@ def _importances(spark: SparkSession, model: PipelineModel, k: int = 15) -> Data
     return rows.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select("rank", "feature", "importance")
 
 
-_TUNED: dict[tuple[str, str], object] = {}
-
-
 def tuned_forest(spark: SparkSession, data_dir: str):
-    """The tuned forest search for ``data_dir``, run once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _TUNED:
-        frame = L.model_frame(spark, data_dir).cache()
-        feats = L.rent_features(L.fitted_rent_preprocessor(frame), frame)
-        _TUNED[key] = _forest_search(tuning_sample(feats).cache())
-        frame.unpersist()
-    return _TUNED[key]
+    """The forest search on a bootstrap sample of all homes with a rent."""
+    frame = L.model_frame(spark, data_dir).cache()
+    feats = L.rent_features(L.fitted_rent_preprocessor(frame), frame)
+    result = _forest_search(tuning_sample(feats))
+    frame.unpersist()
+    return result
 
 
 def train_forest_search(prepared: DataFrame, points: Sequence[dict] = FOREST_GRID):
     """The forest search on a sample of the train homes alone, so that the other splits measure it fairly."""
     train = prepared.filter(F.col("split") == "train").drop("split")
-    return _forest_search(models.spread_for_training(tuning_sample(train), KEY), points)
+    return _forest_search(tuning_sample(train), points)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,7 @@ def _forest_search(train: DataFrame):
         return {learner.numTrees: p["n_trees"], learner.maxDepth: models.tree_depth(p["max_depth"]),
                 learner.minInstancesPerNode: models.min_instances(p["min_split"], p["min_leaf"])}
 
-    return grid_search(pipe, FOREST_GRID, to_params, train, "fold", 5, positive_f1(TARGET))
+    return grid_search(pipe, FOREST_GRID, to_params, train, ID, "fold", 5, positive_f1(TARGET))
 
 
 def _boosting_search(train: DataFrame):
@@ -175,25 +175,13 @@ def _boosting_search(train: DataFrame):
         return {learner.maxIter: p["n_trees"], learner.maxDepth: p["max_depth"],
                 learner.stepSize: p["learning_rate"], learner.subsamplingRate: p["subsample"]}
 
-    return grid_search(pipe, BOOSTING_GRID, to_params, train, "fold", 5, positive_f1(TARGET),
+    return grid_search(pipe, BOOSTING_GRID, to_params, train, ID, "fold", 5, positive_f1(TARGET),
                        boosting_steps=learner.maxIter)
 
 
-_SEARCHES: dict[tuple[str, str, str], object] = {}
-
-
-def _searched(spark: SparkSession, data_dir: str, kind: str):
-    """The forest or boosting search for ``data_dir``, run once per application."""
-    key = (spark.sparkContext.applicationId, data_dir, kind)
-    if key not in _SEARCHES:
-        train = _train_with_folds(spark, data_dir).cache()
-        _SEARCHES[key] = _forest_search(train) if kind == "forest" else _boosting_search(train)
-    return _SEARCHES[key]
-
-
 def grid_search_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold F1 of every forest grid point; the best is refitted on all train rows and saved."""
-    result = _searched(spark, data_dir, "forest")
+    result = _forest_search(_train_with_folds(spark, data_dir))
     result.best_model.save(f"{job_dir(spark, 'grid_search_classifier')}/best_model")
     rows = [(p["n_trees"], p["max_depth"], p["min_split"], p["min_leaf"], float(s), i == result.best_index)
             for i, (p, s) in enumerate(zip(result.points, result.scores))]
@@ -203,7 +191,7 @@ def grid_search_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_boosting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold F1 of every boosting grid point; the best is refitted, saved and measured on test rows."""
-    result = _searched(spark, data_dir, "boosting")
+    result = _boosting_search(_train_with_folds(spark, data_dir))
     result.best_model.save(f"{job_dir(spark, 'tuned_boosting_grid')}/best_model")
     test = split_passengers(spark, data_dir).filter(F.col("split") == "test")
     measured = _test_metrics(_predict(result.best_model, model_input(test, derived=True))).first()
@@ -223,9 +211,11 @@ def classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, derived in (("baseline", False), ("derived", True)):
         pipe = survival_pipeline(models.PenalizedLogisticRegression(labelCol=TARGET), derived=derived)
         fitted[name] = (pipe.fit(model_input(train, derived)), derived, None)
-    forest = _searched(spark, data_dir, "forest")
+    folds = _train_with_folds(spark, data_dir).cache()
+    forest = _forest_search(folds)
     fitted["forest"] = (forest.best_model, True, forest.points[forest.best_index])
-    boost = _searched(spark, data_dir, "boosting")
+    boost = _boosting_search(folds)
+    folds.unpersist()
     fitted["boosting"] = (boost.best_model, True, boost.points[boost.best_index])
     frames = []
     for name, (model, derived, params) in fitted.items():

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sparktab.operators import models, split
@@ -109,6 +110,21 @@ def test_least_squares_match_numpy(spark, sf_small):
         assert got[term] == pytest.approx(value, rel=1e-6, abs=1e-8)
 
 
+@pytest.mark.parametrize("n,ties", [(40, True), (4, False), (40, False)])
+def test_least_squares_of_smallest_norm(spark, n, ties):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(n, 6))
+    if ties:
+        x[:, 3], x[:, 4] = 3 * x[:, 0], 1.0
+    y = x @ np.arange(6) + 5 + rng.normal(size=n)
+    expected = np.linalg.lstsq(np.hstack([np.ones((n, 1)), x]), y, rcond=1e-9)[0]
+    table = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "label"])
+    model = models.linear_regressor().fit(table)
+    assert [model.intercept, *model.coefficients] == pytest.approx(expected, abs=1e-7)
+    predicted = [r.prediction for r in model.transform(table).collect()]
+    assert predicted == pytest.approx(expected[0] + x @ expected[1:], abs=1e-7)
+
+
 def test_baseline_beats_majority(spark, sf_small):
     m = survival_models.baseline_classifier(spark, sf_small).first()
     assert m["tp"] + m["fp"] + m["fn"] + m["tn"] == m["n_test"]

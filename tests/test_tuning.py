@@ -11,6 +11,7 @@ from sparktab.operators.tuning import first_trees, grid_search, positive_f1
 @pytest.fixture(scope="module")
 def rows(spark):
     return spark.range(300).select(
+        "id",
         (F.col("id") % 3).cast("int").alias("fold"), (F.col("id") * 37 % 101).cast("double").alias("x"),
         (F.col("id") * 53 % 89).cast("double").alias("y"),
         ((F.col("id") * 37 % 101 + F.col("id") * 53 % 89 > 90) != (F.col("id") % 7 == 0)).cast("double").alias("label")
@@ -31,7 +32,7 @@ def test_grid_scores_equal_separate_fits(rows):
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"), learner])
     points = [{"n": n, "depth": d} for n in (2, 5) for d in (1, 2)]
     result = grid_search(pipeline, points, lambda p: {learner.maxIter: p["n"], learner.maxDepth: p["depth"]}, rows,
-                         "fold", 3, positive_f1("label"), boosting_steps=learner.maxIter)
+                         "id", "fold", 3, positive_f1("label"), boosting_steps=learner.maxIter)
     for point, score in zip(points, result.scores):
         setting = {learner.maxIter: point["n"], learner.maxDepth: point["depth"]}
         alone = [positive_f1("label").evaluate(pipeline.fit(rows.where(F.col("fold") != f), setting)
@@ -46,3 +47,21 @@ def test_categories_that_differ_only_in_case(spark):
     model = OneHotIndicators(inputCols=["title"]).fit(df)
     assert model.output_names() == ["title_Dr", "title_MR", "title_Mr_2", "title_mr_3"]
     assert [tuple(r) for r in model.transform(df).collect()] == [(0, 0, 1, 0), (0, 0, 0, 1), (0, 1, 0, 0), (1, 0, 0, 0)]
+
+
+def test_scores_do_not_depend_on_the_partitions(rows):
+    learner = models.forest_classifier(seed=5)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"), learner])
+    points = [{"n": 3, "depth": 2}, {"n": 4, "depth": 3}]
+    scores = [grid_search(pipeline, points, lambda p: {learner.numTrees: p["n"], learner.maxDepth: p["depth"]},
+                          rows.repartition(n), "id", "fold", 3, positive_f1("label")).scores for n in (1, 7)]
+    assert scores[0] == scores[1]
+
+
+def test_search_sees_new_data(rows):
+    learner = models.forest_classifier(seed=5)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"), learner])
+    scores = [grid_search(pipeline, [{}], lambda p: {learner.numTrees: 3, learner.maxDepth: 2}, data,
+                          "id", "fold", 3, positive_f1("label")).scores
+              for data in (rows, rows.withColumn("label", 1 - F.col("label")))]
+    assert scores[0] != scores[1]
