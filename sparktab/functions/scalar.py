@@ -102,6 +102,11 @@ def is_alone(size: ColumnOrName) -> Column:
     return F.when(col(size) == 1, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def utc_day(time: str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def log1p_target(c: ColumnOrName) -> Column:
     """ln(1 + y); NULL for NULL, NaN or y <= -1."""
     v = nan_to_null(c)

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparktab.functions.scalar import seeded_hash
+from sparktab.functions.scalar import seeded_hash, utc_day
 from sparktab.operators import clean as cleaning
 from sparktab.operators import evaluate, models, profile
 from sparktab.operators import split as splitting
@@ -61,7 +61,7 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _utc_quarter(time: str) -> F.Column:
     """First day of the UTC calendar quarter, whatever the session's time zone."""
-    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")), "quarter")
+    return F.trunc(utc_day(time), "quarter")
 
 
 def backtest_by_quarter(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ by one run counts once, with its first logged score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktab.functions.scalar import log1p_target
@@ -150,6 +150,67 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 REGRESSION_METRICS_SQL = _sql(RENT_ROWS_CTE, body="SELECT * FROM reg")
 
 
+def _rents_as_of(scores: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add ``rent``, of the newest snapshot that had been received when a score was made, and ``later``, of the newest of all.
+
+    Snapshots and scores of a home are sorted by time together, so each score
+    reads what stands before it and no score meets every snapshot.
+    """
+    snapshot = F.struct(F.col("saleEstimate_ingestedAt").alias("at"), F.col(RENT).alias("rent"))
+    known = listings.select("listing_id", F.col("received_at").alias("time"), snapshot.alias("snapshot"))
+    asked = scores.select("listing_id", F.col("scored_at").alias("time"), F.struct("run_id", "split", "prediction").alias("score"))
+    home = Window.partitionBy("listing_id")
+    # At equal times a snapshot, which has no score, comes first.
+    before = home.orderBy("time", F.col("score").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (known.unionByName(asked, allowMissingColumns=True)
+            .select("listing_id", "score", F.max("snapshot").over(before)["rent"].alias("rent"),
+                    F.max("snapshot").over(home)["rent"].alias("later"))
+            .where("score IS NOT NULL").select("listing_id", "score.*", "rent", "later"))
+
+
+def rent_evaluation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the rent runs against the rents known at scoring time, and how many rents were revised since."""
+    scores = evaluate.dedupe_scores(_scores_of(spark, data_dir, RENT), "listing_id", payload=("split", "prediction", "scored_at"))
+    scores = scores.where(~F.isnan("prediction"))
+    rows = _rents_as_of(scores, read_table(spark, data_dir, "property_listings")).select(
+        "run_id", "split", F.col("prediction").alias("predicted"), log1p_target("rent").alias("actual"),
+        F.col("rent").eqNullSafe(F.col("later")).alias("same"))
+    known = F.col("actual").isNotNull()
+    counts = rows.groupBy("run_id", "split").agg(F.count_if(~known).alias("n_unknown"), F.count_if(known & ~F.col("same")).alias("n_revised"))
+    metrics = evaluate.regression_metrics(rows.where(known), ["run_id", "split"])
+    return counts.join(metrics, ["run_id", "split"], "left").select(
+        "run_id", "split", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "n_unknown", "n_revised", "rmse", "r2", "mae")
+
+
+RENT_EVALUATION_AS_OF_SQL = """
+WITH scored AS (
+  SELECT * FROM (SELECT * FROM model_scores
+                 WHERE listing_id IS NOT NULL
+                   AND run_id IN (SELECT run_id FROM model_runs WHERE target = 'rentEstimate_currentPrice')
+                 QUALIFY row_number() OVER (PARTITION BY run_id, listing_id ORDER BY score_id) = 1)
+  WHERE isfinite(prediction) OR isinf(prediction)),
+known AS (
+  SELECT s.run_id, s.split, s.listing_id, s.prediction, l.rentEstimate_currentPrice AS rent
+  FROM scored s LEFT JOIN property_listings l ON l.listing_id = s.listing_id AND l.received_at <= s.scored_at
+  QUALIFY row_number() OVER (PARTITION BY s.run_id, s.listing_id ORDER BY l.saleEstimate_ingestedAt DESC NULLS LAST) = 1),
+newest AS (
+  SELECT listing_id, rentEstimate_currentPrice AS later FROM property_listings
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY saleEstimate_ingestedAt DESC) = 1),
+valued AS (
+  SELECT run_id, split, prediction, later, rent,
+         CASE WHEN rent > -1 AND (isfinite(rent) OR isinf(rent)) THEN ln(1 + rent) END AS actual
+  FROM known LEFT JOIN newest USING (listing_id)),
+centred AS (SELECT *, avg(actual) OVER (PARTITION BY run_id, split) AS middle FROM valued)
+SELECT run_id, split, count(actual) AS n, count(*) - count(actual) AS n_unknown,
+       count(*) FILTER (WHERE actual IS NOT NULL AND rent IS DISTINCT FROM later) AS n_revised,
+       sqrt(avg((actual - prediction) ^ 2)) AS rmse,
+       CASE WHEN sum((actual - middle) ^ 2) > 0 THEN 1 - sum((actual - prediction) ^ 2) / sum((actual - middle) ^ 2)
+            WHEN sum((actual - prediction) ^ 2) = 0 THEN 1.0 WHEN count(actual) > 0 THEN 0.0 END AS r2,
+       avg(abs(actual - prediction)) AS mae
+FROM centred GROUP BY run_id, split
+"""
+
+
 def metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _complete(rent_rows(spark, data_dir)).join(_tuned_run(spark, data_dir), "run_id", "left_semi")
     m = evaluate.regression_metrics(rows.filter(F.col("split").isin("train", "validation", "test")), ["split"])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparktab.functions.scalar import nan_to_null, strip_ws
+from sparktab.functions.scalar import nan_to_null, strip_ws, utc_day
 from sparktab.sources.snapshots import KeyedTable, SnapshotTable
 
 KEY = "listing_id"
@@ -52,7 +52,7 @@ def latest_snapshot_stream(stream: DataFrame, target: str, checkpoint: str,
 def outcode_day_rows(stream: DataFrame) -> DataFrame:
     """Distinct snapshots with a normalised outcode, the UTC event day and the rent."""
     snaps = stream.dropDuplicates([KEY, VERSION])
-    return snaps.select(F.upper(strip_ws("outcode")).alias("outcode"), F.to_date(VERSION).alias("day"),
+    return snaps.select(F.upper(strip_ws("outcode")).alias("outcode"), utc_day(VERSION).alias("day"),
                         nan_to_null(RENT).alias("rent"))
 
 
