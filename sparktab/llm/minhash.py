@@ -159,9 +159,12 @@ def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, crowd: int) -> DataFrame:
     """Links that connect all similar sets; ``members`` has the node, its set size ``n`` and a band ``key``."""
-    buckets = members.groupBy("key").agg(F.min(F.struct("node", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    held = members.join(buckets, "key").where(F.col("node") > F.col("first.node"))
-    pairs = held.where(_fits("n", "first.n", percent)).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    # Each bucket picks its first member anew, so a member meets a different one in every band.
+    turn = F.xxhash64("key", "node").alias("turn")
+    buckets = members.groupBy("key").agg(F.min(F.struct(turn, "node", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
+    held = members.join(buckets, "key").where(F.col("node") != F.col("first.node"))
+    pairs = held.where(_fits("n", "first.n", percent)).select(
+        F.least("first.node", "node").alias("a"), F.greatest("first.node", "node").alias("b")).distinct()
     links = _similar(pairs, sets, percent).checkpoint()
     # What is left: members of one bucket in different groups, neither of them the first member.
     others = (held.where("size > 2").select("key", "node", "n", "size").join(components(links), "node", "left")
