@@ -175,8 +175,7 @@ def _boosting_search(train: DataFrame):
         return {learner.maxIter: p["n_trees"], learner.maxDepth: p["max_depth"],
                 learner.stepSize: p["learning_rate"], learner.subsamplingRate: p["subsample"]}
 
-    return grid_search(pipe, BOOSTING_GRID, to_params, train, ID, "fold", 5, positive_f1(TARGET),
-                       boosting_steps=learner.maxIter)
+    return grid_search(pipe, BOOSTING_GRID, to_params, train, ID, "fold", 5, positive_f1(TARGET))
 
 
 def grid_search_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sparktab.operators import models
+from sparktab.operators.boosting import Setting, boost_together
 from sparktab.operators.preprocess import OneHotIndicators
-from sparktab.operators.tuning import first_trees, grid_search, positive_f1
+from sparktab.operators.trees import forest_trees, partial_sums
+from sparktab.operators.tuning import grid_search, positive_f1
 
 
 @pytest.fixture(scope="module")
@@ -18,13 +21,51 @@ def rows(spark):
     ).coalesce(1).cache()
 
 
-def test_first_trees_equal_a_shorter_fit(rows):
+def test_boosting_together_equals_separate_fits(rows):
     data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
-    long = models.boosting_classifier(6, 2, 0.3, 0.8).fit(data)
-    short = models.boosting_classifier(3, 2, 0.3, 0.8).fit(data)
-    cut = first_trees(long, 3)
-    assert cut.transform(data).select("rawPrediction").collect() == short.transform(data).select("rawPrediction").collect()
-    assert long.transform(data).select("rawPrediction").collect() != short.transform(data).select("rawPrediction").collect()
+    parts = [data.where(F.col("fold") != 0), data]
+    settings = [Setting(12, 2, 0.3, 1.0), Setting(3, 3, 0.1, 1.0)]
+    for part, fitted in zip(parts, boost_together(parts, settings, "label", "features", "id")):
+        for setting, model in zip(settings, fitted):
+            alone = models.boosting_classifier(setting.n_trees, setting.max_depth, setting.learning_rate).fit(part)
+            wanted = [r[0][1] for r in alone.transform(data).orderBy("id").select("rawPrediction").collect()]
+            margins = data.orderBy("id").select(model.margins(data, [setting.n_trees])[0]).collect()
+            # MLlib's raw prediction is the plain sum of the weighted trees.
+            assert [r[0] for r in margins] == pytest.approx(wanted, abs=1e-9)
+
+
+def test_first_trees_equal_a_shorter_fit_on_drawn_rows(rows):
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
+    fits = [boost_together([layout], [Setting(n, 2, 0.3, 0.6)], "label", "features", "id")[0][0]
+            for n, layout in ((13, data), (11, data.repartition(3)))]
+    margins = [[r[0] for r in data.orderBy("id").select(m.margins(data, [11])[0]).collect()] for m in (fits[0].first(11), fits[1])]
+    assert margins[0] == pytest.approx(margins[1])
+
+
+def test_partial_forest_of_full_size_predicts_as_the_forest(spark, rows):
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
+    for learner, classes in ((models.forest_classifier(7), True), (models.forest_regressor(7), False)):
+        forest = learner.fit(data)
+        sums = partial_sums(spark, forest_trees(spark, forest, classes), "features", [(7, 30), (7, 0)])
+        scored = forest.transform(data).withColumn("sums", sums)
+        wanted = vector_to_array("probability")[1] if classes else F.col("prediction")
+        assert scored.where(F.abs(F.col("sums")[0] - wanted) > 1e-9).count() == 0
+        assert scored.select(F.col("sums")[1]).distinct().count() == 1
+
+
+def test_shallow_cuts_score_like_forests_of_that_depth(rows):
+    learner = models.forest_classifier(seed=5)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"), learner])
+    points = [{"n": n, "depth": d} for n in (20, 40) for d in (1, 3, 8)]
+    result = grid_search(pipeline, points, lambda p: {learner.numTrees: p["n"], learner.maxDepth: p["depth"]}, rows,
+                         "id", "fold", 3, positive_f1("label"))
+    for point, score in zip(points, result.scores):
+        alone = []
+        for seed in range(3):
+            setting = {learner.numTrees: point["n"], learner.maxDepth: point["depth"], learner.seed: seed}
+            alone.append(sum(positive_f1("label").evaluate(pipeline.fit(rows.where(F.col("fold") != f), setting)
+                                                           .transform(rows.where(F.col("fold") == f))) for f in range(3)) / 3)
+        assert min(alone) - 0.05 <= score <= max(alone) + 0.05
 
 
 def test_grid_scores_equal_separate_fits(rows):
@@ -32,7 +73,7 @@ def test_grid_scores_equal_separate_fits(rows):
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"), learner])
     points = [{"n": n, "depth": d} for n in (2, 5) for d in (1, 2)]
     result = grid_search(pipeline, points, lambda p: {learner.maxIter: p["n"], learner.maxDepth: p["depth"]}, rows,
-                         "id", "fold", 3, positive_f1("label"), boosting_steps=learner.maxIter)
+                         "id", "fold", 3, positive_f1("label"))
     for point, score in zip(points, result.scores):
         setting = {learner.maxIter: point["n"], learner.maxDepth: point["depth"]}
         alone = [positive_f1("label").evaluate(pipeline.fit(rows.where(F.col("fold") != f), setting)
