@@ -5,9 +5,11 @@ characters per tag, lowered by the share that stands in links.  Running text
 is dense, and menus and teasers are not.  The element whose children have the
 largest sum of densities holds the article.  The lowest density on the path
 from there up to the page's body is the threshold: neighbours of the path that
-stay below it and consist mostly of links are menus and teasers.  Everything
-else beside the path belongs to the article too, bare text and short blocks
-included.  If the page itself marks the place as its main part or as an
+stay below it and consist mostly of links are menus and teasers.  The article
+ends below the first element that has such neighbours and little other text to
+add: what stands there are adverts, notices and footers, whatever their names.
+Up to that place everything beside the path belongs to the article too, bare
+text and short blocks included.  If the page itself marks the place as its main part or as an
 article, that element is taken whole.
 """
 
@@ -59,9 +61,13 @@ FURNITURE_NAMES = set("""
     cookie-banner cookie-bar cookie-consent cookie-notice consent gdpr notice nav navbar navigation nav-menu main-menu
     main-nav site-navigation menu breadcrumb breadcrumbs sidebar left-sidebar right-sidebar footer page-footer site-footer
     masthead share share-buttons social social-links social-share related related-articles related-posts recommended
-    newsletter newsletter-signup subscribe popup modal comment comments comment-list comments-area comments-section disqus
+    newsletter newsletter-signup subscribe popup modal comment comments comment-list comment-section comments-area
+    comments-section post-comments user-comments reader-comments advertising cookie-popup cookie-message disqus
     disqus-thread replies search search-form complementary contentinfo""".split())
 
+#: Where menus stand beside an article, other text there belongs to it from this share of its summed densities on.
+LEAST_ADDED = 0.25
+
 ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -165,6 +171,24 @@ def _measure(elements: list[Element]) -> None:
         node.density = node.chars / tags * log(max(chars / linked * tags / links, 1)) / log(base)
 
 
+def _composite(node: Element) -> float:
+    """Summed densities of the elements right inside this one; a lone line of text has none."""
+    return sum(x.density for x in node.parts if isinstance(x, Element))
+
+
+def _only_article(node: Element) -> Element | None:
+    """The one child with blocks of its own, if only menus and single lines, none twice as long, stand beside it.
+
+    Around a short article, adverts and footers can add up to more density than its paragraphs have.
+    """
+    inner = [x for x in node.parts if isinstance(x, Element) and x.chars]
+    texts = [x for x in inner if 2 * x.linked <= x.chars]
+    holders = [x for x in texts if any(isinstance(y, Element) and y.name not in INLINE | EMPTY for y in x.parts)]
+    alone = len(holders) == 1 and len(texts) < len(inner) and 2 * holders[0].chars >= max(x.chars for x in texts)
+    beside = any(x.strip() if isinstance(x, str) else x.name == "p" or x.name in HEADINGS for x in node.parts)
+    return holders[0] if alone and not beside else None
+
+
 def _blocks(parts: list) -> list[str]:
     """Text of each block in page order; an explicit stack, because pages may nest deeply."""
     blocks, stack = [[]], parts[::-1]
@@ -186,16 +210,26 @@ def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, parted by one space."""
     elements = without_furniture(parse(html or ""))
     _measure(elements)
-    best = max(elements, key=lambda x: (sum(y.density for y in x.parts if isinstance(y, Element)), x.chars))
+    best = max(elements, key=lambda x: (_composite(x), x.chars))
+    while (inner := _only_article(best)) is not None:
+        best = inner
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     marked = [x for name in ("article", "main") for x in path if x.name == name]
     threshold = min(x.density for x in path)
+    whole = marked[-1] if marked else best
     for node, parent in [] if marked else zip(path, path[1:]):
-        parent.parts = [x for x in parent.parts if x is node or isinstance(x, str) or x.name in HEADINGS
-                        or x.density >= threshold or 2 * x.linked <= x.chars]
-    whole = marked[-1] if marked else path[-1]
+        beside = [x for x in parent.parts if x is not node]
+        menus = {x for x in beside if isinstance(x, Element) and x.name not in HEADINGS
+                 and x.density < threshold and 2 * x.linked > x.chars}
+        added = sum(_composite(x) for x in beside if isinstance(x, Element) and x not in menus)
+        ends = bool(menus) and added < LEAST_ADDED * _composite(node)
+        parent.parts = [x for x in parent.parts if x is node or x not in menus and (
+            not ends or isinstance(x, Element) and x.name in HEADINGS)]
+        whole = parent
+        if ends:
+            break
     return " ".join(filter(None, (" ".join(unescape(block).split()) for block in _blocks([whole]))))
 
 

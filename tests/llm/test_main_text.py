@@ -11,6 +11,15 @@ def test_articles_of_whole_pages(spark, sf_small):
         assert r.text == " ".join(unescape(re.sub(r"<[^>]*>", " ", article)).split())
 
 
+def test_density_finds_articles_without_telling_names(spark, sf_small):
+    """Tags and classes are made neutral, so only the density of the text is left to go by."""
+    pages = [r.html for r in spark.read.parquet(f"{sf_small}/pages.parquet").select("html").collect() if r.html]
+    for wrapper in ("", "<div>"):
+        for html in pages:
+            neutral = re.sub(r"<(/?)(?:article|nav|footer)>", r"<\1div>", html).replace('class="ad"', 'class="box"')
+            assert main_text(neutral.replace("<body>", f"<body>{wrapper}")) == main_text(html)
+
+
 def test_density_finds_an_unmarked_article():
     """The page is made up for the test."""
     links = "".join(f'<li><a href="/{i}">Another headline {i}</a></li>' for i in range(9))
