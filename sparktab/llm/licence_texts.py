@@ -24,6 +24,18 @@ implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
 details. You should have received a copy of the GNU General Public License along with this program. If not, see
 https://www.gnu.org/licenses/."""),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
+    ("gpl-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+details."""),
+    ("agpl-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for
+more details."""),
+    ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("cc0-1.0", """To the extent possible under law, the author has dedicated all copyright and related and neighboring
@@ -55,3 +67,18 @@ was not distributed with this file, You can obtain one at https://mozilla.org/MP
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""),
 ]
+
+#: Words that tell a version or variant from its relatives.  A span has such a label only if it holds one of them.
+TELLING = {
+    "apache-2.0": ["apache license version 2 0"],
+    "gpl-2.0": ["gnu general public license version 2",
+                "gnu general public license as published by the free software foundation version 2",
+                "gnu general public license as published by the free software foundation either version 2"],
+    "gpl-3.0": ["gnu general public license version 3",
+                "gnu general public license as published by the free software foundation version 3",
+                "gnu general public license as published by the free software foundation either version 3"],
+    "agpl-3.0": ["gnu affero general public license"],
+    "cc-by-4.0": ["creative commons attribution 4 0"],
+    "cc-by-sa-4.0": ["creative commons attribution sharealike 4 0"],
+    "cc-by-nc-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0"],
+}

@@ -5,7 +5,8 @@ While a text streams through it, it gives the longest run that ends at each
 word and still occurs in a template (matching statistics).  A licence name
 stands where the run ends with it.  Long runs that follow each other in the
 text and in a template are chained; a template counts as present when its
-chain covers enough of it.
+chain covers enough of it.  Versions and variants of a licence share most of
+their words, so the chain must also hold the words that tell them apart.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sparktab.llm.licence_texts import NAMES, TEMPLATES
+from sparktab.llm.licence_texts import NAMES, TELLING, TEMPLATES
 from sparktab.llm.texts import WORD_BYTES, add_columns, cut
 
 #: Words of the shortest run that can join a chain.
@@ -52,10 +53,14 @@ class Automaton(NamedTuple):
     place: np.ndarray
     names: list[tuple[str, int]]
     templates: list[tuple[str, int]]
+    telling: list[tuple[str, int]]
 
 
-def build(names: dict[str, str], templates: list[tuple[str, str]]) -> Automaton:
-    """Build the automaton of all names and templates."""
+def build(names: dict[str, str], templates: list[tuple[str, str]], telling: dict[str, list[str]]) -> Automaton:
+    """Build the automaton of all names, telling words and templates."""
+    told = [(label, text) for label, texts in telling.items() for text in texts]
+    labels = [*names.values(), *(label for label, _ in told)]
+    n_names, names = len(names), [*names, *(text for _, text in told)]
     texts = cut(pa.array([*names, *(text for _, text in templates)], pa.string()), WORD_BYTES)
     coded = texts.array().dictionary_encode()
     words = np.split(coded.indices.to_numpy(), texts.first[1:-1])
@@ -116,8 +121,9 @@ def build(names: dict[str, str], templates: list[tuple[str, str]]) -> Automaton:
                 if link[other] >= 0 and least[i, link[other]] < FREE:
                     least[i, other] = 0
     sizes = [len(text) for text in words]
-    return Automaton(coded.dictionary, target, bound, least, place, [*zip(names.values(), sizes)],
-                     [(label, n) for (label, _), n in zip(templates, sizes[len(names):])])
+    named = [*zip(labels, sizes)]
+    return Automaton(coded.dictionary, target, bound, least, place, named[:n_names],
+                     [(label, n) for (label, _), n in zip(templates, sizes[len(names):])], named[n_names:])
 
 
 def _stream(automaton: Automaton, known: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +179,12 @@ def _scan(automaton: Automaton, texts: pa.Array) -> list:
         np.maximum.at(last, row, start)
         for i in np.unique(row).tolist():
             named[i].add(label)
+    tells = defaultdict(lambda: defaultdict(list))
+    for least, (label, size) in zip(automaton.least[len(automaton.names):], automaton.telling):
+        for end in np.flatnonzero((runs >= least[states]) & (runs > 0)).tolist():
+            stop = int(end + 1 - words.first[rows[end]])
+            tells[label][int(rows[end])].append((stop - size, stop))
+    told = {label for label, _ in automaton.telling}
     longest = np.concatenate((runs[1:] != runs[:-1] + 1, [True]))[:len(runs)] | (np.diff(rows, append=-1) != 0)
     ends = np.flatnonzero(longest & (runs >= LEAST_RUN))
     by_row = defaultdict(list)
@@ -181,6 +193,8 @@ def _scan(automaton: Automaton, texts: pa.Array) -> list:
     for row, found in by_row.items():
         at = ends[found]
         spans[row] = _chains(automaton, (at + 1 - words.first[row]).tolist(), states[at].tolist(), runs[at].tolist())
+        spans[row] = [s for s in spans[row] if s["label"] not in told or any(
+            s["start"] <= start and stop <= s["end"] for start, stop in tells[s["label"]][row])]
         labels[row] = {s["label"] for s in spans[row]}
     score = [1.0 if a else max((min(s["cover"], 1.0) for s in b), default=0.0) for a, b in zip(named, spans)]
     return [pa.array(words.counts(), pa.int64()), pa.array(count), pa.array(first, mask=count == 0),
@@ -190,7 +204,8 @@ def _scan(automaton: Automaton, texts: pa.Array) -> list:
 
 
 def scan(docs: DataFrame, text: str = "text", names: dict[str, str] = NAMES,
-         templates: list[tuple[str, str]] = TEMPLATES, keep: list[str] | None = None) -> DataFrame:
+         templates: list[tuple[str, str]] = TEMPLATES, keep: list[str] | None = None,
+         telling: dict[str, list[str]] = TELLING) -> DataFrame:
     """Add the licences that each whole text names or quotes.
 
     ``n_names`` counts all places of licence names; ``first_word`` and
@@ -200,5 +215,5 @@ def scan(docs: DataFrame, text: str = "text", names: dict[str, str] = NAMES,
     a text with a licence name, else the largest covered share.  NULL and
     empty texts have no words and no licence.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(build(names, templates))
+    shared = docs.sparkSession.sparkContext.broadcast(build(names, templates, telling))
     return add_columns(docs, text, FIELDS, lambda: lambda column: _scan(shared.value, column), keep)

@@ -36,3 +36,13 @@ def test_a_changed_licence_is_still_covered_and_a_quote_is_not(spark):
     assert [r.labels for r in out] == [["isc"], []]
     assert out[1].score == 0
     assert scan(docs(spark, [])).count() == 0
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    notices = dict(TEMPLATES)
+    rows = [(1, notices["gpl-2.0"]), (2, notices["agpl-3.0"]), (3, notices["gpl-3.0"]),
+            (4, "Licensed under the Apache License, Version 1.1"), (5, notices["cc-by-nc-4.0"]), (6, notices["cc-by-4.0"]),
+            (7, "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.")]
+    out = {r.doc_id: r.labels for r in scan(docs(spark, rows)).collect()}
+    assert out == {1: ["gpl", "gpl-2.0"], 2: ["agpl-3.0"], 3: ["gpl", "gpl-3.0"], 4: ["apache"], 5: ["cc-by-nc-4.0"],
+                   6: ["cc-by-4.0"], 7: []}
