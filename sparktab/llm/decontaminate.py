@@ -208,7 +208,12 @@ def contaminated(least_share: float = 0.05) -> Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(least_share).cast("decimal(10,6)"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.05, **columns) -> DataFrame:
-    """Drop documents of which at least ``least_share`` of the words are benchmark matches."""
-    found = find_matches(docs, benchmark, **columns)
-    return found.where(~contaminated(least_share)).drop("n_words", "n_hit", "items", "longest_match", "longest_start")
+def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.05, text: str = "text",
+                  **columns) -> DataFrame:
+    """Drop documents of which at least ``least_share`` of the words are benchmark matches.
+
+    All columns stay as they are, also those named like a column of the matches.
+    """
+    plain = docs.toDF(*(f"_column_{i}" for i in range(len(docs.columns))))
+    found = find_matches(plain, benchmark, text=plain.columns[position(docs, text)], **columns)
+    return found.where(~contaminated(least_share)).select(*plain.columns).toDF(*docs.columns)

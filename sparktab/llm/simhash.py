@@ -138,5 +138,6 @@ def drop_near_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
     groups = near_groups(docs, text, row_id, shingle_words, [row_id])
     copies = (groups.groupBy(row_id).agg(F.bool_or(F.col(row_id) == F.col("component_id")).alias("first"))
               .where("not first").select(row_id))
-    return (docs.join(copies, row_id, "left_anti").withColumn("_text", F.xxhash64(text))
-            .dropDuplicates([row_id, "_text"]).select(*docs.columns))
+    return (docs.join(copies, row_id, "left_anti")
+            .select(F.struct(*docs.columns).alias("row"), F.col(row_id).alias("id"), F.xxhash64(text).alias("hash"))
+            .dropDuplicates(["id", "hash"]).select("row.*"))

@@ -65,3 +65,10 @@ def test_documents_with_a_twentieth_of_hits_go(spark):
     empty = benchmark.where("false")
     assert decontaminate.decontaminate(docs(spark, rows), empty).count() == 4
     assert decontaminate.decontaminate(docs(spark, []), benchmark).count() == 0
+
+
+def test_clashing_columns_stay(spark):
+    rows = [(1, "quoted words", 5, "kept"), (2, "some other text", 6, "as it is")]
+    table = docs(spark, rows, "doc_id long, text string, n_words int, items string")
+    benchmark = docs(spark, [("q", "quoted words")], "item_id string, text string")
+    assert [tuple(r) for r in decontaminate.decontaminate(table, benchmark).collect()] == [rows[1]]

@@ -57,3 +57,9 @@ def test_groups_and_the_documents_that_stay(spark):
 
 def test_documents_without_id_stay(spark):
     assert drop_near_copies(docs(spark, [(None, "a b"), (4, "a b"), (5, "a b")])).count() == 2
+
+
+def test_clashing_columns_stay(spark):
+    rows = [(1, "a b c d e", "x", 7), (2, "a b c d e", "y", 8), (3, "other words stand in this one", "z", 9)]
+    table = docs(spark, rows, "doc_id long, text string, _text string, hash int")
+    assert sorted(map(tuple, drop_near_copies(table).collect())) == [rows[0], rows[2]]
