@@ -29,8 +29,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktab.session import ensure_checkpoint_dir
+
 #: Entries of one compressed block of the index.
 BLOCK_ENTRIES = 3000
+#: Compressed bytes of records that one task reads back.
+BYTES_PER_TASK = 4 << 20
 #: Bytes at the end of an index part that give the length of its directory.
 FOOTER = 8
 
@@ -234,6 +238,9 @@ def lookup(urls: DataFrame, parts: list[tuple[str, str, str]], folder: str) -> D
                         ("payload", pa.binary())])
     blocks = (urls.select(urls.columns[0]).mapInArrow(find_blocks, "key string, part string, at long, size long")
               .distinct().repartition("part", "at").sortWithinPartitions("part", "at", "key"))
-    records = (blocks.mapInArrow(read_blocks, "archive string, at long, size long")
-               .repartition("archive", F.expr("at div 4194304")).sortWithinPartitions("archive", "at"))
+    ensure_checkpoint_dir(urls.sparkSession)
+    # Places are small, but what they point to is not: the bytes to read set the number of tasks.
+    places = blocks.mapInArrow(read_blocks, "archive string, at long, size long").checkpoint()
+    tasks = 1 + (places.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK
+    records = places.repartition(tasks, "archive", F.expr("at div 1048576")).sortWithinPartitions("archive", "at")
     return records.mapInArrow(read_records, CAPTURE)
