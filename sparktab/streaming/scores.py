@@ -1,21 +1,21 @@
 """Streaming evaluation of prediction logs.
 
-Scores are de-duplicated per (run, subject) in checkpointed state, joined to
-static actual values (passenger labels, and ln(1 + rent) of each home's
-latest snapshot), and folded into running per-run, per-split counts: correct
-predictions for survival runs and squared errors for rent runs.  Each
-micro-batch replaces the rows of the groups it changed in the target table.
+Of a subject that a run logged more than once, the log with the smallest
+``score_id`` counts, in whatever order they arrive.  Checkpointed state holds
+that log per run and subject, and every micro-batch appends the ones it
+changed.  Reading merges them, joins the actual values (passenger labels, and
+ln(1 + rent) of each home's latest snapshot) and evaluates every run and
+split.  A batch that is written again after a failure adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparktab.functions.scalar import log1p_target
 from sparktab.operators import clean as cleaning
-from sparktab.sources.snapshots import KeyedTable
 
 SURVIVAL = "Survived"
 RENT = "rentEstimate_currentPrice"
@@ -31,11 +31,17 @@ def actual_values(runs: DataFrame, manifest: DataFrame, listings: DataFrame) ->
     return targets, labels, rents
 
 
+def first_logs(scores: DataFrame) -> DataFrame:
+    """The log with the smallest ``score_id`` of every run and subject."""
+    log = F.min_by(F.struct("split", "prediction"), "score_id")
+    return (scores.groupBy("run_id", "passenger_id", "listing_id").agg(F.min("score_id").alias("score_id"), log.alias("_log"))
+            .select("run_id", "passenger_id", "listing_id", "score_id", "_log.split", "_log.prediction"))
+
+
 def scored_rows(scores: DataFrame, runs: DataFrame, manifest: DataFrame, listings: DataFrame) -> DataFrame:
-    """Stream of (run_id, split, correct, sq_error, kind) for scored rows with an actual value."""
+    """(run_id, split, correct, sq_error, kind) of each subject with an actual value, by its first log."""
     targets, labels, rents = actual_values(runs, manifest, listings)
-    first = scores.dropDuplicates(["run_id", "passenger_id", "listing_id"])
-    rows = (first.join(targets, "run_id")
+    rows = (first_logs(scores).join(targets, "run_id")
             .join(labels, "passenger_id", "left")
             .join(rents, "listing_id", "left"))
     is_cls = (F.col("target") == SURVIVAL) & F.col("passenger_id").isNotNull()
@@ -61,14 +67,21 @@ def finish_metrics(state: DataFrame) -> DataFrame:
                         F.when(~F.col("_cls"), F.sqrt(F.col("_sse") / F.col("n"))).alias("rmse"))
 
 
-def run_metrics_stream(scores: DataFrame, runs: DataFrame, manifest: DataFrame, listings: DataFrame,
-                       target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    table = KeyedTable(scores.sparkSession, target, key=["run_id", "split"])
+def first_logs_stream(scores: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the first log of each run and subject to ``target``, again whenever an earlier one arrives."""
+    logs = first_logs(scores)
+    # An empty file makes the target readable before the first log arrives.
+    scores.sparkSession.createDataFrame([], logs.schema).write.mode("append").parquet(target)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(target)
 
-    agg = run_metrics(scored_rows(scores, runs, manifest, listings))
-    writer = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = logs.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def read_run_metrics(spark: SparkSession, target: str, runs: DataFrame, manifest: DataFrame,
+                     listings: DataFrame) -> DataFrame:
+    """Subjects counted and accuracy or root mean squared error of every run and split logged so far."""
+    return finish_metrics(run_metrics(scored_rows(spark.read.parquet(target), runs, manifest, listings)))
