@@ -8,6 +8,7 @@ test row.  Splits and folds come from seeded hashes of PassengerId.
 from __future__ import annotations
 
 import json
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -206,16 +207,22 @@ def classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     data = models.spread_for_training(split_passengers(spark, data_dir), ID).cache()
     test = data.filter(F.col("split") == "test")
     train = data.filter(F.col("split") == "train")
-    fitted = {}
-    for name, derived in (("baseline", False), ("derived", True)):
-        pipe = survival_pipeline(models.PenalizedLogisticRegression(labelCol=TARGET), derived=derived)
-        fitted[name] = (pipe.fit(model_input(train, derived)), derived, None)
     folds = _train_with_folds(spark, data_dir).cache()
-    forest = _forest_search(folds)
-    fitted["forest"] = (forest.best_model, True, forest.points[forest.best_index])
-    boost = _boosting_search(folds)
+
+    def logistic(derived: bool):
+        pipe = survival_pipeline(models.PenalizedLogisticRegression(labelCol=TARGET), derived=derived)
+        return pipe.fit(model_input(train, derived)), derived, None
+
+    def tuned(search):
+        found = search(folds)
+        return found.best_model, True, found.points[found.best_index]
+
+    fits = {"baseline": lambda: logistic(False), "derived": lambda: logistic(True),
+            "forest": lambda: tuned(_forest_search), "boosting": lambda: tuned(_boosting_search)}
+    # Boosting is a long chain of small jobs; the other models are fitted in its shadow.
+    with ThreadPool(len(fits)) as pool:
+        fitted = dict(zip(fits, pool.map(lambda fit: fit(), fits.values(), chunksize=1)))
     folds.unpersist()
-    fitted["boosting"] = (boost.best_model, True, boost.points[boost.best_index])
     frames = []
     for name, (model, derived, params) in fitted.items():
         m = _test_metrics(_predict(model, model_input(test, derived)))
