@@ -1,11 +1,13 @@
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sparktab.operators import models
-from sparktab.operators.boosting import Setting, boost_together
+from sparktab.operators.boosting import Setting, bin_ends, boost_together
 from sparktab.operators.preprocess import OneHotIndicators
 from sparktab.operators.trees import forest_trees, partial_sums
 from sparktab.operators.tuning import grid_search, positive_f1
@@ -106,3 +108,17 @@ def test_search_sees_new_data(rows):
                           "id", "fold", 3, positive_f1("label")).scores
               for data in (rows, rows.withColumn("label", 1 - F.col("label")))]
     assert scores[0] != scores[1]
+
+
+def test_boosting_sends_as_much_to_the_driver_from_many_partitions(spark, rows, monkeypatch):
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
+    sent = []
+    reduce = RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", lambda rdd, f: sent.append(rdd.getNumPartitions()) or reduce(rdd, f))
+    boost_together([data.repartition(60)], [Setting(2, 1, 0.3, 0.6)], "label", "features", "id")
+    assert sent and max(sent) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_bins_are_finer_after_a_frequent_value():
+    ends = bin_ends(np.array([0.0] * 100 + list(range(1, 101))))
+    assert len(ends) == 31 and ends[:4].tolist() == [0.5, 1.5, 2.5, 3.5]
