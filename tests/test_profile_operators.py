@@ -90,3 +90,13 @@ def test_numeric_baseline_measures_every_test_passenger(spark, sf_tiny):
     labelled = passengers.labelled(passengers.clean_manifest(spark, sf_tiny)).count()
     assert row["n_test"] == math.ceil(0.2 * labelled) == row["tp"] + row["fp"] + row["fn"] + row["tn"]
     assert row["accuracy"] == pytest.approx((row["tp"] + row["tn"]) / row["n_test"])
+
+
+def test_distinct_counts_never_copy_whole_rows(spark):
+    rows = [(1, 0.0, "a", [1], None), (1, -0.0, "A", [1], None), (2, NAN, "", None, None), (None, None, None, [], None)]
+    df = spark.createDataFrame(rows, "i int, x double, s string, l array<int>, none string")
+    counts = profile.column_cardinality(df)
+    assert {r[0]: r[1] for r in counts.collect()} == {"i": 2, "x": 1, "s": 3, "l": 2, "none": 0}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    # An Expand copies the rows, with all their columns, once for every column.
+    assert "Expand" not in plan
