@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sparktab.operators import models
-from sparktab.operators.boosting import Setting, bin_ends, boost_together
+from sparktab.operators.boosting import Layer, Setting, bin_ends, boost_together
 from sparktab.operators.preprocess import OneHotIndicators
 from sparktab.operators.trees import forest_trees, partial_sums
 from sparktab.operators.tuning import grid_search, positive_f1
@@ -122,3 +122,16 @@ def test_boosting_sends_as_much_to_the_driver_from_many_partitions(spark, rows,
 def test_bins_are_finer_after_a_frequent_value():
     ends = bin_ends(np.array([0.0] * 100 + list(range(1, 101))))
     assert len(ends) == 31 and ends[:4].tolist() == [0.5, 1.5, 2.5, 3.5]
+
+
+def test_rows_reach_the_node_that_a_step_by_step_walk_finds():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 32, (50, 4)).astype(np.uint8)
+    layer = Layer(rng.integers(0, 4, (3, 15)), rng.integers(0, 33, (3, 15)), np.zeros((3, 15)))
+    for levels in range(4):
+        found = layer.reached(bins, levels)
+        for (setting, row), node in np.ndenumerate(found):
+            at = 0
+            for _ in range(levels):
+                at = 2 * at + 1 + int(bins[row, layer.feature[setting, at]] > layer.cut[setting, at])
+            assert node == at
