@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparktab.functions.scalar import nan_to_null, strip_ws, utc_day
 from sparktab.sources.snapshots import KeyedTable, SnapshotTable
+from sparktab.streaming.state import start_with_state_on_disk
 
 KEY = "listing_id"
 VERSION = "saleEstimate_ingestedAt"
@@ -34,7 +35,7 @@ def _start(df: DataFrame, sink, checkpoint: str, output_mode: str = "append",
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_on_disk(df.sparkSession, writer)
 
 
 def latest_snapshot_stream(stream: DataFrame, target: str, checkpoint: str,
