@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparktab.functions.scalar import log1p_target
 from sparktab.operators import clean as cleaning
+from sparktab.streaming.state import start_with_state_on_disk
 
 SURVIVAL = "Survived"
 RENT = "rentEstimate_currentPrice"
@@ -78,7 +79,7 @@ def first_logs_stream(scores: DataFrame, target: str, checkpoint: str, available
 
     writer = logs.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_on_disk(scores.sparkSession, writer)
 
 
 def read_run_metrics(spark: SparkSession, target: str, runs: DataFrame, manifest: DataFrame,

@@ -3,7 +3,7 @@
 import json
 
 from sparktab.sources.snapshots import KeyedTable
-from sparktab.streaming import listings
+from sparktab.streaming import listings, scores
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -16,7 +16,9 @@ def _provider(checkpoint):
 def test_state_is_kept_on_disk_and_settings_stay(spark, tmp_path):
     before = spark.conf.get(PROVIDER)
     home = "listing_id string, saleEstimate_ingestedAt timestamp, outcode string, rentEstimate_currentPrice double"
-    jobs = {"latest": (home, listings.latest_snapshot_stream), "daily": (home, listings.outcode_daily_stream)}
+    log = "score_id long, run_id long, passenger_id long, listing_id string, split string, prediction double"
+    jobs = {"latest": (home, listings.latest_snapshot_stream), "daily": (home, listings.outcode_daily_stream),
+            "logs": (log, scores.first_logs_stream)}
     for name, (schema, start) in jobs.items():
         folder = tmp_path / name
         nothing = [None] * (schema.count(",") + 1)
